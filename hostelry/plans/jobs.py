@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import reports
-from hostelry.tables import read_tables
+from hostelry.operators import derive, quality, reports
+from hostelry.tables import read_feed, read_tables
 
 
 def _report(name: str):
@@ -48,3 +48,86 @@ payment_delay = _report("payment_delay")
 seasonal_premium = _report("seasonal_premium")
 bookings_per_staff = _report("bookings_per_staff")
 spend_quartiles = _report("spend_quartiles")
+
+
+# ---------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in required columns of the nine tables."""
+    return quality.check_not_null(read_tables(spark, folder))
+
+
+def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or NULL keys of the nine tables."""
+    return quality.check_primary_keys(read_tables(spark, folder))
+
+
+def check_unique_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Guests sharing an email."""
+    return quality.check_unique_email(read_tables(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphans over the eleven declared references."""
+    return quality.check_foreign_keys(read_tables(spark, folder))
+
+
+def check_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking the twelve declared value rules."""
+    return quality.check_rules(read_tables(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner feed values that do not fit the declared booking types."""
+    return quality.check_types(read_feed(spark, folder))
+
+
+def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored row counts against the reference workload's counts."""
+    return quality.reconcile_row_counts(read_tables(spark, folder))
+
+
+def check_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking cross-table agreements the schema does not enforce."""
+    return quality.check_consistency(read_tables(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+def refresh_room_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotels with their room count taken from the rooms table."""
+    return derive.refresh_room_counts(read_tables(spark, folder))
+
+
+def season_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Season windows dated in 2027."""
+    return derive.season_calendar(read_tables(spark, folder).seasonal_pricing, 2027)
+
+
+def price_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stay at base price times nights."""
+    return derive.price_stays(read_tables(spark, folder))
+
+
+def price_stays_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stay quoted night by night with seasonal multipliers."""
+    return derive.price_stays_by_season(read_tables(spark, folder))
+
+
+def sample_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly 45% of completed stays, seed 42."""
+    return derive.sample_completed_stays(read_tables(spark, folder), "0.45", 42)
+
+
+def assign_weighted(spark: SparkSession, folder: str) -> DataFrame:
+    """A payment status per stay drawn from weights by booking status, seed 42."""
+    return derive.assign_payment_status(read_tables(spark, folder), 42)
+
+
+def assign_within_group(spark: SparkSession, folder: str) -> DataFrame:
+    """A room per stay drawn from its own hotel's rooms, seed 42."""
+    return derive.assign_rooms(read_tables(spark, folder), 42)
+
+
+def expand_stay_nights(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per night of each stay."""
+    return derive.expand_stay_nights(read_tables(spark, folder))
