@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import derive, quality, reports
+from hostelry.operators import analytics, derive, quality, reports
 from hostelry.tables import read_feed, read_tables
 
 
@@ -131,3 +131,33 @@ def assign_within_group(spark: SparkSession, folder: str) -> DataFrame:
 def expand_stay_nights(spark: SparkSession, folder: str) -> DataFrame:
     """One row per night of each stay."""
     return derive.expand_stay_nights(read_tables(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+def _tables_job(op, doc: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return op(read_tables(spark, folder))
+
+    job.__name__ = op.__name__
+    job.__doc__ = doc
+    return job
+
+
+adr_revpar_by_month = _tables_job(analytics.adr_revpar_by_month, "ADR and RevPAR per hotel and month.")
+hotel_scorecard = _tables_job(analytics.hotel_scorecard, "One summary row per hotel.")
+daily_occupancy = _tables_job(analytics.daily_occupancy, "Rooms occupied per hotel and night.")
+guest_lifetime_value = _tables_job(analytics.guest_lifetime_value, "Per-guest stays, nights and spend.")
+payment_reconciliation = _tables_job(analytics.payment_reconciliation, "Bookings whose payments disagree with status.")
+double_booking_audit = _tables_job(analytics.double_booking_audit, "Overlapping active stays in one room.")
+rating_distribution = _tables_job(analytics.rating_distribution, "Reviews per rating value per hotel.")
+cancellation_by_lead_time = _tables_job(analytics.cancellation_by_lead_time, "Cancellation rate by lead time.")
+signup_cohort_retention = _tables_job(analytics.signup_cohort_retention, "Guests staying per sign-up cohort.")
+guest_return_gaps = _tables_job(analytics.guest_return_gaps, "Days between a guest's consecutive stays.")
+seasonal_revenue = _tables_job(analytics.seasonal_revenue, "Stays and paid revenue per type and season.")
+pending_payment_aging = _tables_job(analytics.pending_payment_aging, "Pending payments by age per hotel.")
+revenue_rollup = _tables_job(analytics.revenue_rollup, "Paid revenue rollup by state, rating and year.")
+rating_trend = _tables_job(analytics.rating_trend, "Monthly ratings with a 3-month moving mean.")
+payment_method_mix = _tables_job(analytics.payment_method_mix, "Payment method shares per month.")
+approx_distinct_guests = _tables_job(analytics.approx_distinct_guests, "Estimated distinct guests per hotel-month.")
+approx_stay_quantiles = _tables_job(analytics.approx_stay_quantiles, "Approximate stay-length quantiles per hotel.")
+approx_spend_quantiles = _tables_job(analytics.approx_spend_quantiles, "Approximate quartiles of guest spend.")
