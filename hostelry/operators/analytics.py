@@ -21,7 +21,9 @@ from hostelry.functions.sqltext import ACTIVE, B, P, cents as sql_cents, r2
 from hostelry.operators.derive import expand_children, season_segments
 from hostelry.tables import Tables, unique_bookings, unique_payments
 
-ZERO = F.lit(Decimal("0.00")).cast(TOTAL)
+
+def _zero() -> Column:
+    return F.lit(Decimal("0.00")).cast(TOTAL)
 
 
 def payments_per_booking(t: Tables) -> DataFrame:
@@ -54,7 +56,7 @@ def adr_revpar_by_month(t: Tables) -> DataFrame:
     monthly = (stays.join(paid, "booking_id", "left")
                .groupBy("hotel_id", month_start("check_in_date").alias("stay_month"))
                .agg(F.sum(nights()).cast("long").alias("room_nights"),
-                    F.coalesce(F.sum("paid_sum"), ZERO).cast(TOTAL).alias("paid_revenue")))
+                    F.coalesce(F.sum("paid_sum"), _zero()).cast(TOTAL).alias("paid_revenue")))
     days = F.dayofmonth(F.last_day("stay_month"))
     return (monthly.join(_rooms_per_hotel(t), "hotel_id", "left")
             .select("hotel_id", "stay_month", "room_nights", "paid_revenue",
@@ -98,7 +100,7 @@ def hotel_scorecard(t: Tables) -> DataFrame:
         "hotel_id", "name", n_bookings.alias("bookings"),
         F.coalesce(F.col("cancelled"), F.lit(0)).cast("long").alias("cancelled"),
         ratio2(F.col("cancelled") * 100, F.col("bookings")).alias("cancellation_rate_pct"),
-        F.coalesce(F.col("paid_revenue"), ZERO).cast(TOTAL).alias("paid_revenue"),
+        F.coalesce(F.col("paid_revenue"), _zero()).cast(TOTAL).alias("paid_revenue"),
         F.coalesce(F.col("reviews"), F.lit(0)).cast("long").alias("reviews"),
         ratio2(F.col("_rsum"), F.col("reviews")).alias("avg_rating"),
         ratio2(F.col("_nights"), F.col("_active")).alias("avg_nights"))
@@ -160,8 +162,8 @@ def guest_lifetime_value(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(completed).alias("completed_stays"),
         F.coalesce(F.sum(F.when(completed, nights())), F.lit(0)).cast("long").alias("nights"),
-        F.coalesce(F.sum("paid_sum"), ZERO).cast(TOTAL).alias("paid_total"),
-        F.coalesce(F.sum("refunded_sum"), ZERO).cast(TOTAL).alias("refunded_total"),
+        F.coalesce(F.sum("paid_sum"), _zero()).cast(TOTAL).alias("paid_total"),
+        F.coalesce(F.sum("refunded_sum"), _zero()).cast(TOTAL).alias("refunded_total"),
         F.min("check_in_date").alias("first_check_in"),
         F.max("check_in_date").alias("last_check_in")))
     reviews = t.reviews.groupBy("guest_id").agg(F.count(F.lit(1)).alias("reviews"))
@@ -345,7 +347,7 @@ def seasonal_revenue(t: Tables) -> DataFrame:
     paid = payments_per_booking(t).select("booking_id", "paid_sum")
     return (labelled.join(paid, "booking_id", "left").groupBy("type_name", "season_name")
             .agg(F.count(F.lit(1)).alias("stays"),
-                 F.coalesce(F.sum("paid_sum"), ZERO).cast(TOTAL).alias("paid_revenue")))
+                 F.coalesce(F.sum("paid_sum"), _zero()).cast(TOTAL).alias("paid_revenue")))
 
 
 SEASONAL_REVENUE_SQL = f"""
@@ -448,7 +450,7 @@ def payment_method_mix(t: Tables) -> DataFrame:
     paid = F.col("payment_status") == "paid"
     agg = (pay.groupBy(month_start("payment_date").alias("pay_month"), "payment_method")
            .agg(F.count(F.lit(1)).alias("payments"), F.count_if(paid).alias("paid_payments"),
-                F.coalesce(F.sum(F.when(paid, F.col("amount"))), ZERO).cast(TOTAL).alias("paid_amount")))
+                F.coalesce(F.sum(F.when(paid, F.col("amount"))), _zero()).cast(TOTAL).alias("paid_amount")))
     month_total = F.sum("payments").over(Window.partitionBy("pay_month"))
     return agg.withColumn("share_pct", ratio2(F.col("payments") * 100, month_total))
 
