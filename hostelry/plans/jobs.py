@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import analytics, derive, quality, reports
+from hostelry.operators import analytics, derive, identity, models, quality, reports
 from hostelry.tables import read_feed, read_tables
 
 
@@ -161,3 +161,13 @@ payment_method_mix = _tables_job(analytics.payment_method_mix, "Payment method s
 approx_distinct_guests = _tables_job(analytics.approx_distinct_guests, "Estimated distinct guests per hotel-month.")
 approx_stay_quantiles = _tables_job(analytics.approx_stay_quantiles, "Approximate stay-length quantiles per hotel.")
 approx_spend_quantiles = _tables_job(analytics.approx_spend_quantiles, "Approximate quartiles of guest spend.")
+
+
+# ---------------------------------------------------------------------------
+guest_identity_clusters = _tables_job(lambda t: identity.guest_identity_clusters(t.guests),
+                                      "Guest records linked by email or phone.")
+guest_identity_clusters.__name__ = "guest_identity_clusters"
+cancellation_risk_model = _tables_job(models.cancellation_risk, "Cancellation probability of later bookings.")
+review_rating_model = _tables_job(models.review_rating, "Predicted ratings of later reviews.")
+demand_forecast = _tables_job(models.demand_forecast, "Daily check-in forecast per hotel.")
+guest_segments = _tables_job(models.guest_segments, "Spend and stay-pattern segments of guests.")

@@ -37,8 +37,12 @@ def build_session(master: str | None = None, app_name: str = "hostelry",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the
+    context with ``setCheckpointDir``); fails when neither is set."""
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: jobs need a shared folder for "
