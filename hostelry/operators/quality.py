@@ -242,7 +242,7 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Row counts of the reference workload, used as the default expectation.
+# Row counts of the standard 60-hotel workload, used as the default expectation.
 EXPECTED_ROWS = {
     "hotels": 60, "guests": 10000, "room_types": 234, "rooms": 3079, "staff": 605,
     "seasonal_pricing": 702, "bookings": 55000, "payments": 55000, "reviews": 18619,

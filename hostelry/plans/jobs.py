@@ -83,7 +83,7 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored row counts against the reference workload's counts."""
+    """Stored row counts against the expected counts of the standard workload."""
     return quality.reconcile_row_counts(read_tables(spark, folder))
 
 
