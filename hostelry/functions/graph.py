@@ -28,6 +28,9 @@ def link_components(members: DataFrame, node: str = "node", link: str = "link",
     # Only links with at least two members can join anything.
     shared = m.groupBy("l").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("l")
     m = m.join(shared, "l", "left_semi").checkpoint(eager=True)
+    everyone = members.select(F.col(node).alias("n")).distinct()
+    if m.isEmpty():
+        return everyone.select(F.col("n").alias(node), F.col("n").alias("component"))
     labels = m.select("n").distinct().withColumn("c", F.col("n")).checkpoint(eager=True)
     for _ in range(max_rounds):
         per_link = m.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
@@ -41,6 +44,5 @@ def link_components(members: DataFrame, node: str = "node", link: str = "link",
             break
     else:
         raise RuntimeError("link_components did not converge")
-    everyone = members.select(F.col(node).alias("n")).distinct()
     return (everyone.join(labels, "n", "left")
             .select(F.col("n").alias(node), F.coalesce(F.col("c"), F.col("n")).alias("component")))
