@@ -279,3 +279,11 @@ SELECT b.booking_id, b.hotel_id, b.room_id, CAST(b.check_in_date + CAST(i - 1 AS
 FROM {B} b, generate_series(1, b.check_out_date - b.check_in_date) g(i)
 WHERE b.check_out_date > b.check_in_date
 """
+
+
+def sample_per_group(df: DataFrame, key: str, by: str, k: int, seed: int = 0) -> DataFrame:
+    """``k`` rows of each ``by`` group (all of a smaller group), chosen
+    without replacement by ``seed``.  The filter on the row number lets Spark
+    keep only ``k`` rows per group inside each task before the shuffle."""
+    w = Window.partitionBy(by).orderBy(draw(seed, key), F.col(key))
+    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

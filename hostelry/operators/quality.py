@@ -328,3 +328,23 @@ UNION
 SELECT 'hotels', 'total_rooms', h.hotel_id FROM hotels h
 WHERE h.total_rooms IS DISTINCT FROM (SELECT COUNT(*) FROM rooms r WHERE r.hotel_id = h.hotel_id)
 """
+
+
+# ---------------------------------------------------------------------------
+def check_text_lengths(t: Tables) -> DataFrame:
+    """Text values longer than their column's declared length, per table:
+    ``(table_name, 'length:<column>', row_key)``."""
+    frames = []
+    for name, table in TABLES.items():
+        rules = [(f"length:{c.name}", F.length(F.col(c.name)) > c.max_length)
+                 for c in table.columns if c.max_length]
+        if rules:
+            frames.append(_failures(t.get(name), name, [(r, F.coalesce(b, F.lit(False))) for r, b in rules]))
+    return _union(frames).distinct()
+
+
+CHECK_TEXT_LENGTHS_SQL = " UNION ".join(
+    f"SELECT '{name}' AS table_name, 'length:{c.name}' AS rule, CAST({table.key} AS BIGINT) AS row_key "
+    f"FROM {name} WHERE length({c.name}) > {c.max_length}"
+    for name, table in TABLES.items() for c in table.columns if c.max_length
+)

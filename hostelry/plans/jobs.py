@@ -171,3 +171,8 @@ cancellation_risk_model = _tables_job(models.cancellation_risk, "Cancellation pr
 review_rating_model = _tables_job(models.review_rating, "Predicted ratings of later reviews.")
 demand_forecast = _tables_job(models.demand_forecast, "Daily check-in forecast per hotel.")
 guest_segments = _tables_job(models.guest_segments, "Spend and stay-pattern segments of guests.")
+
+
+def check_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values longer than their declared column length."""
+    return quality.check_text_lengths(read_tables(spark, folder))

@@ -137,3 +137,9 @@ def test_models_meet_quality_bars(spark, sf001):
     agree = (pred.where(F.col("rating").isin(1, 2, 4, 5))
              .select(F.avg(((F.col("predicted_rating") >= 4) == (F.col("rating") >= 4)).cast("double"))).first()[0])
     assert agree >= 0.90
+
+
+def test_sample_per_group_takes_k_of_each(spark):
+    df = spark.createDataFrame([(i, i % 3 if i < 90 else 9) for i in range(92)], "id long, g long")
+    got = derive.sample_per_group(df, "id", "g", 5, seed=3).groupBy("g").count().collect()
+    assert sorted((r.g, r["count"]) for r in got) == [(0, 5), (1, 5), (2, 5), (9, 2)]

@@ -16,7 +16,7 @@ CASES = (
     [(n, getattr(reports, n.upper() + "_SQL")) for n in reports.REPORTS]
     + [(n, getattr(quality, n.upper() + "_SQL")) for n in (
         "check_not_null", "check_primary_keys", "check_unique_email", "check_foreign_keys", "check_rules",
-        "check_types", "reconcile_row_counts", "check_consistency")]
+        "check_types", "reconcile_row_counts", "check_consistency", "check_text_lengths")]
     + [(n, getattr(derive, n.upper() + "_SQL")) for n in (
         "refresh_room_counts", "season_calendar", "price_stays", "price_stays_by_season", "expand_stay_nights")]
     + [(n, getattr(analytics, n.upper() + "_SQL")) for n in (
