@@ -234,12 +234,14 @@ def assign_within_group(df: DataFrame, key: str, by: str, candidates: DataFrame,
     """Give each row of ``df`` one ``candidate`` of its own ``by`` group, each
     equally likely, fixed by ``seed`` and ``key``; NULL when the group has none.
 
-    Candidates are numbered within their group and rows join on
+    Candidates are numbered within their group by a distributed numbering
+    (a large group is split over many tasks) and rows join on
     ``(by, draw mod group size)``, so a large group spreads over many join keys.
     """
-    w = Window.partitionBy(by).orderBy(candidate)
-    numbered = candidates.select(by, candidate).withColumn("_i", (F.row_number().over(w) - 1).cast("long"))
-    sizes = numbered.groupBy(by).agg(F.count(F.lit(1)).alias("_size"))
+    cands = candidates.select(by, candidate).where(F.col(by).isNotNull())
+    numbered = (with_position(cands, [F.col(candidate)], by=[by])
+                .select(by, candidate, F.col("_pos").alias("_i")))
+    sizes = cands.groupBy(by).agg(F.count(F.lit(1)).alias("_size"))
     picked = (df.join(sizes, by, "left")
               .withColumn("_i", F.when(F.col("_size") > 0, draw(seed, key, F.col("_size")))))
     return (picked.join(numbered, [by, "_i"], "left")

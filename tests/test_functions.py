@@ -102,3 +102,13 @@ def test_text_parsers(spark):
     dates = ["2026-02-28", "2026-02-30", "03/07/2026", " 2024-02-29 ", "2025-02-29", "06-31-2026", "N/A"]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in dates], "v string").select(parse_date(F.col("v"))).collect()]
     assert got == [dt.date(2026, 2, 28), None, dt.date(2026, 3, 7), dt.date(2024, 2, 29), None, None, None]
+
+
+def test_grouped_numbering_matches_row_number_with_a_hot_group(spark):
+    rnd = random.Random(5)
+    data = [(0 if rnd.random() < 0.6 else rnd.randint(1, 20), i) for i in range(2000)]
+    df = spark.createDataFrame(data, "g long, k long").repartition(3)
+    got = with_position(df, [F.col("k")], partitions=9, by=["g"])
+    w = Window.partitionBy("g").orderBy("k")
+    ref = df.select("k", (F.row_number().over(w) - 1).alias("p"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
+    assert {r.k: (r._pos, r._total) for r in got.collect()} == {r.k: (r.p, r.n) for r in ref.collect()}
