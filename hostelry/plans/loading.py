@@ -160,3 +160,53 @@ def export_reports(spark: SparkSession, t: Tables, target: str) -> DataFrame:
 def export_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export the report set of ``folder`` as CSV files."""
     return export_reports(spark, read_tables(spark, folder), fresh_location(spark, "reports"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw tables) for what these jobs return.
+def _sql_int(field: str, kind: str = "BIGINT") -> str:
+    return f"(CASE WHEN regexp_full_match({field}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({field}) AS {kind}) END)"
+
+
+def _sql_date(field: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({field}, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} *') "
+            f"THEN CAST(try_strptime(trim({field}), '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({field}, ' *[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} *') "
+            f"THEN CAST(try_strptime(trim({field}), '%m/%d/%Y') AS DATE) END)")
+
+
+IMPORT_BOOKING_FEED_SQL = f"""
+WITH t AS (
+  SELECT line_id, {_sql_int('booking_ref')} AS booking_id, {_sql_int('guest_ref')} AS guest_id,
+         {_sql_int('hotel_ref')} AS hotel_id, {_sql_int('room_ref')} AS room_id,
+         {_sql_date('booking_date')} AS booking_date, {_sql_date('check_in_date')} AS check_in_date,
+         {_sql_date('check_out_date')} AS check_out_date, {_sql_int('num_guests', 'SMALLINT')} AS num_guests,
+         booking_status,
+         {' OR '.join(f"{f} IS NULL OR {f} = ''" for f in FEED_FIELDS)} AS missing
+  FROM booking_import),
+f AS (SELECT booking_id, MIN(line_id) AS first_line FROM t WHERE booking_id IS NOT NULL GROUP BY booking_id)
+SELECT t.line_id, t.booking_id, t.guest_id, t.hotel_id, t.room_id, t.booking_date, t.check_in_date,
+       t.check_out_date, t.num_guests, t.booking_status
+FROM t JOIN f ON f.booking_id = t.booking_id AND f.first_line = t.line_id
+WHERE NOT t.missing AND t.guest_id IS NOT NULL AND t.hotel_id IS NOT NULL AND t.room_id IS NOT NULL
+  AND t.booking_date IS NOT NULL AND t.check_in_date IS NOT NULL AND t.check_out_date IS NOT NULL
+  AND t.num_guests IS NOT NULL AND t.booking_status IN ('confirmed', 'cancelled', 'completed')
+  AND t.check_out_date > t.check_in_date
+"""
+
+LOAD_TABLES_SQL = f"""
+WITH v AS (
+  SELECT table_name, rule, row_key FROM ({quality.CHECK_NOT_NULL_SQL})
+  UNION ALL SELECT table_name, rule, row_key FROM ({quality.CHECK_PRIMARY_KEYS_SQL})
+  UNION ALL SELECT 'guests', 'unique:email', guest_id FROM ({quality.CHECK_UNIQUE_EMAIL_SQL})
+  UNION ALL SELECT table_name, rule, row_key FROM ({quality.CHECK_FOREIGN_KEYS_SQL})
+  UNION ALL SELECT table_name, rule, row_key FROM ({quality.CHECK_RULES_SQL}))
+SELECT table_name, rule, COUNT(*)::BIGINT AS violations FROM v GROUP BY table_name, rule
+"""
+
+SAVE_TABLES_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS rows_written FROM {name}" for name in TABLE_ORDER)
+
+EXPORT_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report_name, COUNT(*)::BIGINT AS rows_written FROM ({getattr(reports, name.upper() + '_SQL')})"
+    for name in reports.REPORTS)

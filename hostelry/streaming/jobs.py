@@ -260,3 +260,20 @@ def stream_cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["run_book_rooms", "run_cancel_bookings", "run_paid_revenue", "run_request_conflicts",
            "run_request_volume", "stream_book_rooms", "stream_cancel_bookings", "stream_paid_revenue",
            "stream_request_conflicts", "stream_request_volume"]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the raw tables) for the final results.
+STREAM_CANCEL_BOOKINGS_SQL = rv.CANCEL_BOOKINGS_SQL
+
+STREAM_REQUEST_CONFLICTS_SQL = f"""
+SELECT seq, booking_id, room_id, conflict_count FROM ({rv.FIND_CONFLICTS_SQL}) WHERE conflict_count >= 1
+"""
+
+STREAM_PAID_REVENUE_SQL = """
+SELECT b.hotel_id, COUNT(*)::BIGINT AS paid_payments, CAST(SUM(p.amount) AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT DISTINCT * FROM payments) p JOIN (SELECT DISTINCT booking_id, hotel_id FROM bookings) b
+  ON b.booking_id = p.booking_id
+WHERE p.payment_status = 'paid'
+GROUP BY b.hotel_id
+"""

@@ -35,3 +35,30 @@ def test_matches_reference_sql(spark, request, which, name, sql):
     expected = duck(folder).sql(sql)
     assert got.columns == expected.columns
     assert Counter(rows(got)) == Counter(tuple(r) for r in expected.fetchall())
+
+
+JOB_CASES = [
+    ("find_conflicts", "changes", "reservations.FIND_CONFLICTS_SQL"),
+    ("booking_state", "changes", "reservations.BOOKING_STATE_SQL"),
+    ("cancel_bookings", "changes", "reservations.CANCEL_BOOKINGS_SQL"),
+    ("stream_cancel_bookings", "streaming", "streaming.STREAM_CANCEL_BOOKINGS_SQL"),
+    ("stream_request_conflicts", "streaming", "streaming.STREAM_REQUEST_CONFLICTS_SQL"),
+    ("stream_paid_revenue", "streaming", "streaming.STREAM_PAID_REVENUE_SQL"),
+    ("import_booking_feed", "loading", "loading.IMPORT_BOOKING_FEED_SQL"),
+    ("load_tables_job", "loading", "loading.LOAD_TABLES_SQL"),
+    ("save_tables_snapshot", "loading", "loading.SAVE_TABLES_SNAPSHOT_SQL"),
+    ("export_reports_job", "loading", "loading.EXPORT_REPORTS_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,module,sql", JOB_CASES, ids=[c[0] for c in JOB_CASES])
+def test_jobs_match_reference_sql(spark, odd, name, module, sql):
+    from hostelry.operators import reservations
+    from hostelry.plans import changes, loading
+    from hostelry.streaming import jobs as streaming
+    mods = {"changes": changes, "loading": loading, "streaming": streaming, "reservations": reservations}
+    got = getattr(mods[module], name)(spark, odd)
+    owner, const = sql.split(".")
+    expected = duck(odd).sql(getattr(mods[owner], const))
+    assert got.columns == expected.columns
+    assert Counter(rows(got)) == Counter(tuple(r) for r in expected.fetchall())
