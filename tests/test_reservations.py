@@ -141,3 +141,115 @@ def test_resolve_double_bookings_moves_to_smallest_free_room(spark):
     t = tables(spark, rooms=rs, bookings=bks)
     got = {r.booking_id: (r.assigned_room_id, r.moved) for r in rv.resolve_double_bookings(t).collect()}
     assert got == {1: (9, False), 2: (7, True), 3: (9, False)}
+
+
+def test_sync_room_status_matches_sequential_model(spark, odd):
+    def q(sql):
+        return duckdb.sql(sql).fetchall()
+    t = read_tables(spark, odd)
+    reqs, canc = read_requests(spark, odd), read_cancellations(spark, odd)
+    log = rv.replay_log(t, reqs, canc)
+    got = {r.room_id: r.status for r in rv.sync_room_status(t, reqs, log).collect()}
+    outcome = sequential(odd, True)
+    stored = {b[0]: (b[1], b[2]) for b in q(f"select distinct booking_id, room_id, booking_status "
+                                            f"from '{odd}/bookings.parquet'")}
+    req_room = {r[0]: (r[1], r[2]) for r in q(f"select seq, booking_id, room_id from '{odd}/booking_requests.parquet'")}
+    status = {bid: st for bid, (_, st) in stored.items()}
+    room_of = {bid: rm for bid, (rm, _) in stored.items()}
+    last = {}
+    for seq in sorted(outcome):
+        kind, bid, applied = outcome[seq]
+        if kind == "request" and applied:
+            room_of[bid] = req_room[seq][1]
+            status[bid] = "confirmed"
+            last[room_of[bid]] = "occupied"
+        elif kind == "cancellation" and applied:
+            if status.get(bid) not in (None, "cancelled"):
+                last[room_of[bid]] = "available"
+            status[bid] = "cancelled"
+    want = {rm: last.get(rm, st) for rm, st in q(f"select room_id, status from '{odd}/rooms.parquet'")}
+    assert got == want
+
+
+def test_resolve_double_bookings_matches_brute_force(spark, odd):
+    t = read_tables(spark, odd)
+    got = {r.booking_id: r.assigned_room_id for r in rv.resolve_double_bookings(t).collect()}
+    rooms = duckdb.sql(f"select room_id, room_type_id from '{odd}/rooms.parquet'").fetchall()
+    type_of = dict(rooms)
+    by_type = {}
+    for rm, tp in rooms:
+        by_type.setdefault(tp, []).append(rm)
+    stays = duckdb.sql(
+        f"select distinct booking_id, room_id, check_in_date, check_out_date from '{odd}/bookings.parquet' "
+        f"where booking_status is not null and booking_status <> 'cancelled' and check_out_date > check_in_date"
+    ).fetchall()
+    stays = [s for s in stays if s[1] in type_of]
+    want = {}
+    placed = {}
+    for bid, rm, cin, cout in sorted(stays, key=lambda s: (type_of[s[1]], s[2], s[0])):
+        def free(r):
+            return all(not (p_in < cout and cin < p_out) for p_in, p_out in placed.get(r, []))
+        pick = rm if free(rm) else next((r for r in sorted(by_type[type_of[rm]]) if free(r)), None)
+        if pick is not None:
+            placed.setdefault(pick, []).append((cin, cout))
+        want[bid] = pick
+    assert got == want
+
+
+def test_identity_clusters_match_union_find(spark, odd):
+    import re
+
+    from hostelry.operators.identity import guest_identity_clusters
+
+    got = {r.guest_id: (r.cluster_id, r.cluster_size)
+           for r in guest_identity_clusters(read_tables(spark, odd).guests).collect()}
+    rows = duckdb.sql(f"select guest_id, email, phone from '{odd}/guests.parquet'").fetchall()
+    parent = {g: g for g, _, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    first = {}
+    for g, e, p in rows:
+        keys = []
+        if e is not None and e.strip(" ").lower():
+            keys.append("e" + e.strip(" ").lower())
+        digits = re.sub("[^0-9]", "", p or "")
+        if len(digits) >= 9:
+            keys.append("p" + digits[-9:])
+        for k in keys:
+            if k in first:
+                a, b = find(g), find(first[k])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first[k] = g
+    members = {}
+    for g, _, _ in rows:
+        members.setdefault(find(g), []).append(g)
+    want = {g: (min(ms), len(ms)) for ms in members.values() for g in ms}
+    assert got == want
+
+
+def test_replay_final_tables_match_sequential_model(spark, odd):
+    t = read_tables(spark, odd)
+    reqs, canc = read_requests(spark, odd), read_cancellations(spark, odd)
+    log = rv.replay_log(t, reqs, canc)
+    new = rv.replay_tables(t, reqs, log, "2026-03-31")
+    outcome = sequential(odd, True)
+    stored = dict(duckdb.sql(f"select distinct booking_id, booking_status from '{odd}/bookings.parquet'").fetchall())
+    status = dict(stored)
+    for seq in sorted(outcome):
+        kind, bid, applied = outcome[seq]
+        if applied:
+            status[bid] = "confirmed" if kind == "request" else "cancelled"
+    got = {r.booking_id: r.booking_status for r in new.bookings.collect()}
+    assert got == status
+    pays = {r.payment_id: (r.booking_id, r.payment_status) for r in new.payments.collect()}
+    for pid, (bid, st) in pays.items():
+        if status.get(bid) == "cancelled" and bid not in stored or (bid in stored and status[bid] == "cancelled"
+                                                                    and stored[bid] != "cancelled"):
+            assert st != "paid"
+    accepted = {bid for kind, bid, ok in outcome.values() if kind == "request" and ok}
+    assert accepted <= {bid for bid, _ in pays.values()}
