@@ -339,10 +339,13 @@ def seasonal_revenue(t: Tables) -> DataFrame:
     stays = (unique_bookings(t.bookings, "room_id", "check_in_date")
              .join(t.rooms.select("room_id", "room_type_id"), "room_id")
              .join(t.room_types.select("room_type_id", "type_name"), "room_type_id"))
-    segs = season_segments(t.seasonal_pricing).select("room_type_id", "seg_start", "seg_end", "season_name")
-    in_seg = ((F.col("seg_start") <= F.col("check_in_date")) & (F.col("check_in_date") < F.col("seg_end")))
-    seasoned = (stays.join(segs, "room_type_id").where(in_seg).select("booking_id", "season_name"))
-    labelled = (stays.join(seasoned, "booking_id", "left")
+    segs = season_segments(t.seasonal_pricing).select(
+        F.col("room_type_id").alias("_seg_type"), "seg_start", "seg_end", "season_name")
+    # Season segments of a type are disjoint, so a stay matches at most one;
+    # the left join keeps stays outside every season.
+    in_seg = ((F.col("_seg_type") == F.col("room_type_id")) & (F.col("seg_start") <= F.col("check_in_date"))
+              & (F.col("check_in_date") < F.col("seg_end")))
+    labelled = (stays.join(segs, in_seg, "left")
                 .withColumn("season_name", F.coalesce(F.col("season_name"), F.lit("none"))))
     paid = payments_per_booking(t).select("booking_id", "paid_sum")
     return (labelled.join(paid, "booking_id", "left").groupBy("type_name", "season_name")

@@ -9,7 +9,6 @@ partitioning, row order or the number of machines.
 from __future__ import annotations
 
 import calendar
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -133,22 +132,21 @@ def price_stays_by_season(t: Tables) -> DataFrame:
     season governing the night (1.00 when none or NULL), rounded per night."""
     stays = _stays_with_type(t, where=F.col("check_out_date") > F.col("check_in_date"))
     segs = season_segments(t.seasonal_pricing)
+    overlaps = ((stays["room_type_id"] == segs["room_type_id"])
+                & (segs["seg_start"] < stays["check_out_date"]) & (segs["seg_end"] > stays["check_in_date"]))
+    # A left join keeps stays that touch no season segment, in one pass.
+    priced = stays.join(segs, overlaps, "left")
     lo = F.greatest(F.col("check_in_date"), F.col("seg_start"))
     hi = F.least(F.col("check_out_date"), F.col("seg_end"))
-    priced = (stays.join(segs, "room_type_id")
-              .where((F.col("seg_start") < F.col("check_out_date")) & (F.col("seg_end") > F.col("check_in_date"))))
-    seg_nights = F.datediff(hi, lo)
+    seg_nights = F.coalesce(F.datediff(hi, lo), F.lit(0))
     night_price = F.round(F.col("base_price") * F.coalesce(F.col("price_multiplier"), F.lit(Decimal("1.00"))), 2)
-    per_seg = priced.select("booking_id", seg_nights.alias("k"), (night_price * seg_nights).alias("q"))
-    # Nights outside every segment cost the base price; stays touching no
-    # segment come back from ``stays`` through the left join.
-    agg = per_seg.groupBy("booking_id").agg(F.sum("k").alias("k"), F.sum("q").alias("q"))
-    full = stays.select("booking_id", "base_price", nights().alias("nights")).join(agg, "booking_id", "left")
-    k = F.coalesce(F.col("k"), F.lit(0))
+    agg = (priced.groupBy("booking_id", "base_price", nights().alias("nights"))
+           .agg(F.sum(seg_nights).alias("k"), F.sum(night_price * seg_nights).alias("q")))
+    # Nights outside every segment cost the base price.
     q = F.coalesce(F.col("q"), F.lit(Decimal("0.00")))
-    return full.select(
+    return agg.select(
         "booking_id", "nights",
-        (q + F.col("base_price") * (F.col("nights") - k)).cast(TOTAL).alias("quoted_amount"),
+        (q + F.col("base_price") * (F.col("nights") - F.col("k"))).cast(TOTAL).alias("quoted_amount"),
         (F.col("base_price") * F.col("nights")).cast(TOTAL).alias("base_amount"))
 
 
