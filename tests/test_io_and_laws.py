@@ -143,3 +143,60 @@ def test_sample_per_group_takes_k_of_each(spark):
     df = spark.createDataFrame([(i, i % 3 if i < 90 else 9) for i in range(92)], "id long, g long")
     got = derive.sample_per_group(df, "id", "g", 5, seed=3).groupBy("g").count().collect()
     assert sorted((r.g, r["count"]) for r in got) == [(0, 5), (1, 5), (2, 5), (9, 2)]
+
+
+def test_stay_quantiles_within_allowed_error(spark, odd):
+    t = read_tables(spark, odd)
+    got = {r.hotel_id: r for r in analytics.approx_stay_quantiles(t).collect()}
+    rows = duckdb.sql(
+        f"select hotel_id, check_out_date - check_in_date from (select distinct * from '{odd}/bookings.parquet') "
+        f"where booking_status is not null and booking_status <> 'cancelled'").fetchall()
+    per_hotel = {}
+    for h, n in rows:
+        per_hotel.setdefault(h, []).append(n)
+    assert got.keys() == per_hotel.keys()
+    for h, values in per_hotel.items():
+        values.sort()
+        n = len(values)
+        assert got[h].stays == n
+        for frac, value in ((0.5, got[h].median_nights), (0.9, got[h].p90_nights)):
+            positions = [i + 1 for i, v in enumerate(values) if v == value]
+            assert any(abs(r - frac * n) <= 0.01 * n + 1 for r in positions)
+
+
+def test_within_group_draws_are_uniform(spark):
+    from builders import hotel, room
+    rooms = [room(r, hotel_id=1) for r in range(5)]
+    bks = [booking(i, hotel_id=1) for i in range(5000)] + [booking(9000, hotel_id=2)]
+    t = tables(spark, hotels=[hotel(1), hotel(2)], rooms=rooms, bookings=bks)
+    got = derive.assign_rooms(t, 7).collect()
+    counts = Counter(r.assigned_room_id for r in got if r.hotel_id == 1)
+    assert set(counts) == set(range(5))
+    assert all(abs(c / 5000 - 0.2) <= 0.2 / 5 for c in counts.values())
+    assert [r.assigned_room_id for r in got if r.hotel_id == 2] == [None]
+
+
+def test_demand_forecast_holds_out_as_well_as_a_trailing_mean(spark, sf001):
+    t = read_tables(spark, sf001)
+    fc = models.demand_forecast(t, as_of="2025-03-31")
+    assert fc.count() == t.hotels.count() * 56
+    assert fc.where(F.col("forecast_check_ins") < 0).count() == 0
+    actual = (t.bookings.dropDuplicates(["booking_id"]).groupBy("hotel_id", F.col("check_in_date").alias("forecast_date"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    trailing = (t.bookings.dropDuplicates(["booking_id"])
+                .where((F.col("check_in_date") <= "2025-03-31") & (F.col("check_in_date") > "2024-03-31"))
+                .groupBy("hotel_id").agg((F.count(F.lit(1)) / 365.0).alias("mean")))
+    j = fc.join(actual, ["hotel_id", "forecast_date"], "left").fillna({"n": 0}).join(trailing, "hotel_id", "left").fillna({"mean": 0.0})
+    mse, base = j.select(F.avg(F.pow(F.col("forecast_check_ins") - F.col("n"), 2)),
+                         F.avg(F.pow(F.col("mean") - F.col("n"), 2))).first()
+    assert mse <= 1.1 * base
+
+
+def test_guest_segments_cover_guests_with_bookings(spark, sf001):
+    t = read_tables(spark, sf001)
+    seg = models.guest_segments(t, k=4, seed=42)
+    with_bookings = t.bookings.select("guest_id").distinct().join(t.guests.select("guest_id"), "guest_id")
+    assert seg.count() == with_bookings.count() == seg.select("guest_id").distinct().count()
+    means = {r.segment: r.m for r in seg.groupBy("segment").agg(F.avg(F.log1p(F.col("total_spend").cast("double"))).alias("m")).collect()}
+    assert set(means) <= {1, 2, 3, 4}
+    assert means[1] == max(means.values())
