@@ -48,3 +48,34 @@ def next_in_group(df: DataFrame, by: list[str], order: list[str], carry: list[st
     for c in carry:
         out = out.withColumn(f"next_{c}", F.when(same, nxt[c]))
     return out.drop("_pid", "_next", "_following")
+
+
+def running_max(df: DataFrame, by: list[str], order: list[str], value: str, out: str,
+                include_current: bool = True, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over the rows of the same ``by`` group
+    that come before (and, with ``include_current``, at) this row in
+    ascending ``order``; NULL when there are none.  ``order`` must be a total
+    order within each group.
+
+    Like ``next_in_group``, a large group is range-split over many tasks: each
+    range computes its own running maximum and adds the maximum of the same
+    group over earlier ranges, taken from a table with one row per range and
+    group.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by + order]
+    ranged = (df.repartitionByRange(n, *keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    last = Window.currentRow if include_current else -1
+    within = (Window.partitionBy("_pid", *by).orderBy(*[F.col(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, last))
+    local = ranged.withColumn("_local", F.max(value).over(within))
+    summary = ranged.groupBy("_pid", *by).agg(F.max(value).alias("_part"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_pid", *by, F.max("_part").over(earlier).alias("_carry"))
+    return (local.join(carry, ["_pid", *by])
+            .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
+            .drop("_pid", "_local", "_carry"))

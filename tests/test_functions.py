@@ -112,3 +112,17 @@ def test_grouped_numbering_matches_row_number_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("k")
     ref = df.select("k", (F.row_number().over(w) - 1).alias("p"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
     assert {r.k: (r._pos, r._total) for r in got.collect()} == {r.k: (r.p, r.n) for r in ref.collect()}
+
+
+def test_running_max_matches_window_with_a_hot_group(spark):
+    from hostelry.functions.sequence import running_max
+    rnd = random.Random(9)
+    data = [(0 if rnd.random() < 0.5 else rnd.randint(1, 10), rnd.randint(0, 100), i, rnd.choice([None, rnd.randint(0, 500)]))
+            for i in range(1200)]
+    df = spark.createDataFrame(data, "g long, o long, id long, v long")
+    for current in (True, False):
+        got = running_max(df, ["g"], ["o", "id"], "v", "m", include_current=current, partitions=7)
+        last = Window.currentRow if current else -1
+        w = Window.partitionBy("g").orderBy("o", "id").rowsBetween(Window.unboundedPreceding, last)
+        ref = df.withColumn("m", F.max("v").over(w))
+        assert {r.id: r.m for r in got.collect()} == {r.id: r.m for r in ref.collect()}
