@@ -18,6 +18,8 @@ Every ``run_*`` function processes what is available and returns when done
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from hostelry.sources.snapshot import _fs
 from hostelry.tables import Tables, read_tables, unique_bookings
 
 LATENESS = "1 hour"
+EPOCH = dt.date(1970, 1, 1)
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -74,7 +77,7 @@ def run_request_volume(spark: SparkSession, source: str, checkpoint: str, out: s
     """Hourly request counts per hotel by ``requested_at``, closing each window
     once the watermark (latest time seen minus one hour) passes its end."""
     req = read_stream(spark, source, BOOKING_REQUESTS, file_glob, files_per_batch)
-    counts = (req.withColumn("_t", F.col("requested_at").cast("timestamp"))
+    counts = (req.withColumn("_t", _as_utc_instant(F.col("requested_at")))
               .withWatermark("_t", LATENESS)
               .groupBy(F.window("_t", "1 hour"), "hotel_id")
               .agg(F.count(F.lit(1)).alias("requests")))
@@ -92,8 +95,24 @@ def result_request_volume(spark: SparkSession, checkpoint: str, out: str) -> Dat
     still_open = state.select(F.col("key.window").alias("window"), F.col("key.hotel_id").alias("hotel_id"),
                               F.col("value.count").alias("requests"))
     both = closed.unionByName(still_open)
-    return both.select("hotel_id", F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                       F.col("window.end").cast("timestamp_ntz").alias("window_end"), "requests")
+    return both.select("hotel_id", _utc_wall_clock(F.col("window.start")).alias("window_start"),
+                       _utc_wall_clock(F.col("window.end")).alias("window_end"), "requests")
+
+
+def _as_utc_instant(ntz):
+    """The instant whose UTC wall clock is the zone-less ``ntz``, whatever the
+    session time zone (watermarks need an instant, the log has none)."""
+    seconds = F.extract(F.lit("SECOND"), ntz)
+    return F.make_timestamp(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz), seconds,
+                            F.lit("UTC"))
+
+
+def _utc_wall_clock(instant):
+    """The zone-less UTC wall clock of a whole-hour ``instant``."""
+    secs = F.unix_seconds(instant)
+    day = F.date_add(F.lit(EPOCH), F.floor(secs / 86400).cast("int"))
+    hour = F.floor((secs % 86400) / 3600).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
 
 
 def stream_request_volume(spark: SparkSession, folder: str) -> DataFrame:
