@@ -136,3 +136,16 @@ def test_stream_conflicts_flag_each_request_once(spark, odd):
     want = Counter(tuple(r) for r in rv.find_conflicts(t, reqs).where("conflict_count >= 1")
                    .select("seq", "booking_id", "room_id", "conflict_count").collect())
     assert got == want
+
+
+def test_stream_volume_ignores_session_time_zone(spark, odd):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = Counter(tuple(r) for r in sj.stream_request_volume(spark, odd).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = Counter(duckdb.sql(
+        f"select hotel_id, date_trunc('hour', requested_at) w, w + interval 1 hour, count(*) "
+        f"from '{odd}/booking_requests.parquet' group by 1, 2").fetchall())
+    assert got == want
