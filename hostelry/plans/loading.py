@@ -15,7 +15,7 @@ from hostelry.functions.parse import is_blank, parse_date, parse_int
 from hostelry.operators import quality, reports
 from hostelry.schemas import BOOKING_STATUSES, FEED_FIELDS, TABLE_ORDER, TABLES
 from hostelry.session import fresh_location
-from hostelry.sources.csv import read_csv, write_csv
+from hostelry.sources.csv import load_csv, read_csv, write_csv
 from hostelry.sources.snapshot import new_snapshot_id, write_snapshot
 from hostelry.tables import Tables, conform, read_feed, read_tables
 
@@ -162,6 +162,34 @@ def export_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_reports(spark, read_tables(spark, folder), fresh_location(spark, "reports"))
 
 
+# ---------------------------------------------------------------------------
+def csv_round_trip(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """Write the nine tables as CSV under ``target`` and load them back under
+    their declared schemas; per table the rows written, the rows read and
+    whether both are the same multiset of rows."""
+    frames = []
+    for name in TABLE_ORDER:
+        df = conform(t.get(name), TABLES[name])
+        path = f"{target.rstrip('/')}/{name}"
+        write_csv(df, path)
+        back = load_csv(spark, path, name)
+        differ = df.exceptAll(back).unionByName(back.exceptAll(df))
+
+        def tag(frame: DataFrame, w: int, r: int, d: int) -> DataFrame:
+            return frame.select(F.lit(w).alias("w"), F.lit(r).alias("r"), F.lit(d).alias("d"))
+        tagged = tag(df, 1, 0, 0).unionByName(tag(back, 0, 1, 0)).unionByName(tag(differ, 0, 0, 1))
+        frames.append(tagged.groupBy().agg(
+            F.sum("w").cast("long").alias("rows_written"), F.sum("r").cast("long").alias("rows_read"),
+            (F.sum("d") == 0).alias("identical"))
+            .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def csv_round_trip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV export and typed reload of the nine tables of ``folder``."""
+    return csv_round_trip(spark, read_tables(spark, folder), fresh_location(spark, "csv"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB over the raw tables) for what these jobs return.
 def _sql_int(field: str, kind: str = "BIGINT") -> str:
@@ -210,3 +238,7 @@ SAVE_TABLES_SNAPSHOT_SQL = " UNION ALL ".join(
 EXPORT_REPORTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS report_name, COUNT(*)::BIGINT AS rows_written FROM ({getattr(reports, name.upper() + '_SQL')})"
     for name in reports.REPORTS)
+
+CSV_ROUND_TRIP_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS rows_written, COUNT(*)::BIGINT AS rows_read, "
+    f"TRUE AS identical FROM {name}" for name in TABLE_ORDER)

@@ -200,3 +200,16 @@ def test_guest_segments_cover_guests_with_bookings(spark, sf001):
     means = {r.segment: r.m for r in seg.groupBy("segment").agg(F.avg(F.log1p(F.col("total_spend").cast("double"))).alias("m")).collect()}
     assert set(means) <= {1, 2, 3, 4}
     assert means[1] == max(means.values())
+
+
+def test_csv_load_fails_on_a_value_that_does_not_fit(spark):
+    import pytest
+    from hostelry.sources.csv import load_csv
+    folder = _tmp()
+    # Made-up hotel rows; the second has a star rating that is not a number.
+    with open(os.path.join(folder, "hotels.csv"), "w", encoding="utf-8") as f:
+        f.write("hotel_id,name,city,state,country,star_rating,total_rooms\r\n")
+        f.write("1,Inn,Town,ST,USA,3,10\r\n")
+        f.write("2,Lodge,Town,ST,USA,five,12\r\n")
+    with pytest.raises(Exception):
+        load_csv(spark, folder, "hotels").collect()

@@ -48,6 +48,7 @@ JOB_CASES = [
     ("load_tables_job", "loading", "loading.LOAD_TABLES_SQL"),
     ("save_tables_snapshot", "loading", "loading.SAVE_TABLES_SNAPSHOT_SQL"),
     ("export_reports_job", "loading", "loading.EXPORT_REPORTS_SQL"),
+    ("csv_round_trip_job", "loading", "loading.CSV_ROUND_TRIP_SQL"),
 ]
 
 
