@@ -27,7 +27,7 @@ from hostelry.functions.exact import TOTAL, is_active
 from hostelry.operators import reservations as rv
 from hostelry.schemas import BOOKING_REQUESTS, CANCELLATIONS, TABLES
 from hostelry.session import fresh_location
-from hostelry.sources.snapshot import _fs
+from hostelry.sources.snapshot import MARKER, _fs
 from hostelry.tables import Tables, read_tables, unique_bookings
 
 LATENESS = "1 hour"
@@ -71,6 +71,44 @@ def _read_batches(spark: SparkSession, out: str, name: str, schema, below: int |
     return spark.read.schema(schema).parquet(*paths)
 
 
+COMPACT_EVERY = 32
+
+
+def _compacted(spark: SparkSession, out: str, name: str) -> list[int]:
+    """Batch ids up to which ``name`` has a committed compacted copy."""
+    fs, base = _fs(spark, f"{out}/compacted/{name}")
+    if not fs.exists(base):
+        return []
+    ups = []
+    for status in fs.listStatus(base):
+        p = status.getPath()
+        if status.isDirectory() and fs.exists(p.suffix(f"/{MARKER}")):
+            ups.append(int(p.getName().split("=")[1]))
+    return sorted(ups)
+
+
+def _read_state(spark: SparkSession, out: str, name: str, schema, below: int) -> DataFrame:
+    """Rows of ``name`` from committed batches under ``below``, read as the
+    latest compacted copy plus the batches after it.  Once ``COMPACT_EVERY``
+    batches have piled up they are folded into a new compacted copy, so a
+    long-running job reads a bounded number of folders.  A retried batch
+    rebuilds the same copy, so compaction is idempotent."""
+    ups = [u for u in _compacted(spark, out, name) if u < below]
+    start = ups[-1] if ups else None
+    ids = [b for b in _committed_batches(spark, out) if b < below and (start is None or b > start)]
+    paths = ([f"{out}/compacted/{name}/upto={start}"] if start is not None else [])
+    paths += [f"{out}/{name}/batch={b}" for b in ids]
+    if len(ids) >= COMPACT_EVERY:
+        folded = f"{out}/compacted/{name}/upto={ids[-1]}"
+        spark.read.schema(schema).parquet(*paths).write.mode("overwrite").parquet(folded)
+        fs, marker = _fs(spark, f"{folded}/{MARKER}")
+        fs.create(marker, True).close()
+        paths = [folded]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 # ---------------------------------------------------------------------------
 def run_request_volume(spark: SparkSession, source: str, checkpoint: str, out: str,
                        file_glob: str | None = None, files_per_batch: int | None = 1) -> None:
@@ -207,8 +245,8 @@ def run_book_rooms(spark: SparkSession, source: str, t: Tables, checkpoint: str,
     payments_schema = TABLES["payments"].struct()
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        added_b = _read_batches(spark, out, "bookings", bookings_schema, below=batch_id)
-        added_p = _read_batches(spark, out, "payments", payments_schema, below=batch_id)
+        added_b = _read_state(spark, out, "bookings", bookings_schema, below=batch_id)
+        added_p = _read_state(spark, out, "payments", payments_schema, below=batch_id)
         state = t.replace(bookings=t.bookings.unionByName(added_b), payments=t.payments.unionByName(added_p))
         base = f"{out}/staging/batch={batch_id}"
         batch.write.mode("overwrite").parquet(base)
@@ -251,7 +289,7 @@ def run_cancel_bookings(spark: SparkSession, source: str, t: Tables, checkpoint:
     canc = read_stream(spark, source, CANCELLATIONS, file_glob, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = _read_batches(spark, out, "cancelled", "booking_id long", below=batch_id)
+        done = _read_state(spark, out, "cancelled", "booking_id long", below=batch_id)
         fresh = batch.select("seq", "booking_id").join(done, "booking_id", "left_anti")
         _, state = rv.cancel_bookings(t, fresh)
         base = f"{out}/state/batch={batch_id}"

@@ -149,3 +149,18 @@ def test_stream_volume_ignores_session_time_zone(spark, odd):
         f"select hotel_id, date_trunc('hour', requested_at) w, w + interval 1 hour, count(*) "
         f"from '{odd}/booking_requests.parquet' group by 1, 2").fetchall())
     assert got == want
+
+
+def test_stream_book_rooms_with_compaction_matches_batch(spark, odd, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 2)
+    t = read_tables(spark, odd)
+    reqs = read_requests(spark, odd)
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ck, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _arrive(_split(spark, reqs, src, 5, "requests"))
+    sj.run_book_rooms(spark, src, t, ck, out, "2026-03-31", file_glob="requests-*.parquet")
+    assert sj._compacted(spark, out, "bookings")
+    got = Counter(tuple(r) for r in sj._read_batches(spark, out, "outcomes", sj.OUTCOME_SCHEMA)
+                  .select("seq", "booking_id", "accepted").collect())
+    want = Counter(tuple(r) for r in rv.judge_requests(t, reqs).select("seq", "booking_id", "accepted").collect())
+    assert got == want
