@@ -1,12 +1,13 @@
-"""Connected components of records that share link values.
-
-Records sharing a value (an email, a booking id) are connected; the
-components are the closure of those links.  Each round is two aggregates and
-two joins: every link takes the smallest label of its members, then every
-member the smallest label of its links.  Links are never expanded into pairs,
-so a value shared by many records costs one row per record, and ``min`` is
-combined map-side before the shuffle.  Labels are checkpointed every round
-to keep the lineage short.
+"""Connected components of a graph given as edges, or of records that share
+link values.
+
+Edges are rewired to stars: a large-star step points every larger neighbour
+of a node at the node's smallest neighbour, a small-star step does so for the
+smaller ones.  Alternating the two until no edge changes leaves every node
+tied to the smallest node of its component, after a number of rounds that
+grows with the logarithm of the longest chain.  Each step is a map-side
+combined ``min`` and a join, and edges are written out in each round to keep the lineage
+short; neighbourhoods are never collected.
 """
 
 from __future__ import annotations
@@ -14,35 +15,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.session import ensure_checkpoint_dir
+from hostelry.session import saved
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the edges ``(a, b)``, whose
+    order does not matter; ``component`` is the smallest node reached."""
+    stars = saved(edges.where(F.col("a") != F.col("b"))
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    state = _state(stars)
+    while True:
+        stars = saved(_small_star(_large_star(stars)), "edges")
+        before, state = state, _state(stars)
+        if state == before:
+            break
+    centres = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
 
 
-def link_components(members: DataFrame, node: str = "node", link: str = "link",
-                    max_rounds: int = 200) -> DataFrame:
+def link_components(members: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
     """``(node, component)`` for every node of ``members``; ``component`` is
     the smallest node of its component.  ``members`` holds ``(node, link)``
-    rows; NULL links connect nothing."""
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = members.select(F.col(node).alias("n"), F.col(link).alias("l")).where(F.col("l").isNotNull()).distinct()
-    # Only links with at least two members can join anything.
-    shared = m.groupBy("l").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("l")
-    m = m.join(shared, "l", "left_semi").checkpoint(eager=True)
-    everyone = members.select(F.col(node).alias("n")).distinct()
-    if m.isEmpty():
-        return everyone.select(F.col("n").alias(node), F.col("n").alias("component"))
-    labels = m.select("n").distinct().withColumn("c", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_link = m.join(labels, "n").groupBy("l").agg(F.min("c").alias("lc"))
-        per_node = m.join(per_link, "l").groupBy("n").agg(F.min("lc").alias("nc"))
-        updated = (labels.join(per_node, "n", "left")
-                   .select("n", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c"))
-                   .checkpoint(eager=True))
-        changed = updated.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("link_components did not converge")
-    return (everyone.join(labels, "n", "left")
-            .select(F.col("n").alias(node), F.coalesce(F.col("c"), F.col("n")).alias("component")))
+    rows; NULL links connect nothing.  A link is never expanded into pairs:
+    its members are tied to its smallest one."""
+    m = members.select(F.col(node).alias("a"), F.col(link).alias("l")).where(F.col("l").isNotNull())
+    shared = m.groupBy("l").agg(F.min("a").alias("b"), F.max("a").alias("_most")).where("b < _most")
+    found = edge_components(m.join(shared, "l").select("a", "b"))
+    everyone = members.select(F.col(node).alias("node")).distinct()
+    return (everyone.join(found, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and a checksum that changes when an edge does."""
+    hashed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum((hashed % 1_000_003).cast("decimal(20,0)")),
+                           F.bit_xor(hashed)).first())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +61,11 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, never-used folder under the shared checkpoint folder."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back:
+    later steps neither repeat its work nor depend on the executors that did it."""
+    location = fresh_location(df.sparkSession, purpose)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
