@@ -12,7 +12,9 @@ from hostelry.llm.labelled import held_out, labelled_sample
 from hostelry.llm.license_scan import scan_licenses
 from hostelry.llm.line_dedup import drop_repeated_lines
 from hostelry.llm.mixing import mix_sources
+from hostelry.llm.neighbours import nearest
 from hostelry.llm.quality import score_quality, train_quality
+from hostelry.llm.substring_dedup import drop_repeated_strings
 from hostelry.llm.toxicity import score_toxicity, train_toxicity
 
 TOXICITY_SAMPLE = 16_000
@@ -82,3 +84,15 @@ def mix_documents(documents: DataFrame) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that carry a known licence notice."""
     return scan_licenses(_read(spark, folder, "documents"))
+
+
+def repeated_strings_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is covered by strings of 400 bytes that
+    occur elsewhere, and a digest of the rest."""
+    found = drop_repeated_strings(_read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest(_read(spark, folder, "embeddings"), "vec_id % 20 = 0")

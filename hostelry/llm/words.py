@@ -86,7 +86,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     after[filled[1:] - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    up, down = _power_table(n)
+    up, down = power_table(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
     hashed = mix((total[end] - total[start]) * down[start])
@@ -106,7 +106,7 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, kept for the next batch."""
     if len(_powers["up"]) < n:
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
