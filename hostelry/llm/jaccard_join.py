@@ -12,16 +12,14 @@ each one element deleted; how many is worked out from its empty and
 one-element segments, so that no pair is lost and few keys are spent.
 
 Equal sets are one class and are indexed once per task.  The sets under a
-common key are not compared pair by pair but each with one of them, the hub,
-by the exact sizes of intersection and union.  Sets that are linked with each
-other though not with the hub differ from it in the same way; they meet again
-under keys made from those differences, until no such key is left.
+common key are first compared with one of them only, by the exact sizes of
+intersection and union.  After that, sets under a common key are compared with
+each other where they are still in different components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +32,6 @@ from hostelry.session import saved
 
 _KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(32)
-# Keys whose sets are compared pair by pair: of at most so many sets, or made
-# from a size, which few sets can have in common without a link to the hub.
-_FEW = "by_size or n <= 32"
 
 
 def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -58,15 +53,17 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     sets = saved(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
                  .mapInArrow(_sets(words), "node long, elements binary"), "sets")
 
-    links = []
-    while not members.isEmpty():
-        compared = saved(_compared(_stars(members), sets, percent), "compared")
-        links.append(compared.where("linked").select("a", "b"))
-        met = saved(_met_again(compared), "met")
-        links.append(_compared(_few_pairs(met), sets, percent).where("linked").select("a", "b"))
-        members = met.where(f"not ({_FEW})").select("key", "node")
-    final = edge_components(reduce(DataFrame.union, links)) if links else classes.selectExpr(
-        "node", "node as component")
+    links = saved(_linked(_stars(members), sets, percent), "links")
+    parts = edge_components(links)
+    placed = members.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+    split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                       F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
+             .where("low < high").groupBy("n", "all").agg(F.min("key").alias("key")))
+    apart = saved(placed.join(split.select("key"), "key"), "apart")
+    other = apart.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
+    rest = (apart.join(other, "key").where("part < other")
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+    final = edge_components(links.union(_linked(rest, sets, percent)))
 
     ends = classes.join(final, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
     return (sizes.join(ends, "set_id", "left")
@@ -209,76 +206,29 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stars(members: DataFrame) -> DataFrame:
     """One set ``a`` of each key with every other set ``b`` of that key, each pair once."""
-    # The text that others were copied from shares more keys than its copies
+    # The text that others were copied from meets more sets than its copies
     # do, and is the best one to compare them with.
-    shares = members.groupBy("node").agg(F.count(F.lit(1)).alias("shares"))
-    rank = F.struct("shares", (-F.col("node")).alias("node"))
-    hubs = (members.join(shares, "node").groupBy("key")
-            .agg(F.count(F.lit(1)).alias("n"), (-F.max(rank)["node"]).alias("a"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    met = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
+    rank = F.struct("met", (-F.col("node")).alias("node"))
+    hubs = (members.join(met, "node").groupBy("key").agg((-F.max(rank)["node"]).alias("a")).join(sizes, "key")
             # Keys with the same members lead to the same comparisons.
             .groupBy("n", "a", "all").agg(F.min("key").alias("key")))
     return members.join(hubs, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
 
-def _met_again(compared: DataFrame) -> DataFrame:
-    """Sets that share a token relative to a hub, unless all are linked with it."""
-    rows = (compared.select("a", F.col("b").alias("node"), "linked", "sizes", "size", "tokens")
-            .select("a", "node", "linked", "size", F.size("tokens").alias("n_tokens"), "sizes",
-                    F.posexplode("tokens").alias("at", "token"))
-            .withColumn("by_size", F.col("at") >= F.col("n_tokens") - F.col("sizes"))
-            .select(F.xxhash64("a", "token", "by_size").alias("key"), "node", "linked", "by_size",
-                    (~F.col("by_size") | (F.col("token") == F.col("size"))).alias("smaller")))
-    worth = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all_linked"),
-                                     F.max("smaller").alias("any_smaller"))
-             .where("n > 1 and not all_linked and any_smaller").select("key", "n"))
-    return rows.join(worth, "key")
-
-
-def _few_pairs(met: DataFrame) -> DataFrame:
-    """The pairs to compare under keys of few sets, and under sizes."""
-    few = met.where(_FEW)
-    other = few.where("smaller").select("key", F.col("node").alias("b"), F.col("linked").alias("other_linked"))
-    return (few.join(other, "key").where("node != b and not (linked and other_linked)")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-
-
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether the sets of ``(a, b)`` are linked, and the tokens of ``b``: of
-    two sets compared with the same ``a``, of which one isn't linked with it,
-    those that are linked with each other have a token in common.  The last
-    ``sizes`` tokens are sizes of the smaller set."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes whose sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, tokens, sizes, size = [], [], [], []
+            keep = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                hub, own = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
-                found = hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own
-                both = int(found.sum())
-                linked.append(100 * both >= percent * (len(hub) + len(own) - both))
-                added, smaller = _tokens(own[~found], both, len(own), percent)
-                tokens.append(np.concatenate([added.view(np.int64), smaller]))
-                sizes.append(len(smaller))
-                size.append(len(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(tokens, pa.list_(pa.int64())),
-                 pa.array(sizes, pa.int64()), pa.array(size, pa.int64())],
-                ["a", "b", "linked", "tokens", "sizes", "size"])
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+                small, large = (x, y) if len(x) < len(y) else (y, x)
+                both = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
+                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-            .mapInArrow(run, "a long, b long, linked boolean, tokens array<long>, sizes long, size long"))
-
-
-def _tokens(added: np.ndarray, both: int, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of a set of ``size`` elements, ``both`` of which the hub has too.
-
-    Two linked sets either have an element in common that the hub lacks, and
-    then one among the first of those ``added`` in sorted order (as many as
-    the least overlap leaves open), or each shares so much with the hub that
-    ``both * (100 + percent) >= percent * (size + other size)``.  For that
-    case the tokens are the sizes of the smaller set that this allows.
-    """
-    least = max(1, -((100 * both - percent * size) // 100))
-    smaller = np.arange(-(-percent * size // 100), min(size, both * (100 + percent) // percent - size) + 1)
-    return added[:max(0, len(added) - least + 1)], smaller
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
