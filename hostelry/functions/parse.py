@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-ISO_DATE = r"^ *([0-9]{4})-([0-9]{2})-([0-9]{2}) *$"
-US_DATE = r"^ *([0-9]{2})/([0-9]{2})/([0-9]{4}) *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+ISO_DATE = r"^ *([0-9]{4})-([0-9]{2})-([0-9]{2}) *\z"
+US_DATE = r"^ *([0-9]{2})/([0-9]{2})/([0-9]{4}) *\z"
 
 RANGES = {
     "bigint": (-(2 ** 63), 2 ** 63 - 1),
@@ -30,7 +30,7 @@ def parse_int(text: Column, kind: str = "bigint") -> Column:
     """The integer written in ``text`` as ``kind``, or NULL when it does not fit."""
     lo, hi = RANGES[kind]
     digits = F.regexp_replace(F.trim(text), r"^\+", "")
-    wide = F.when(text.rlike(INT_PATTERN), digits).cast("decimal(38,0)")
+    wide = F.when(text.rlike(INT_PATTERN), digits).try_cast("decimal(38,0)")
     ok = wide.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)"))
     return F.when(ok, wide.cast(kind))
 

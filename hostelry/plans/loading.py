@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def type_feed(feed: DataFrame) -> DataFrame:
 
 def kept_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNull()).select(
-        "line_id", "booking_id", "guest_id", "hotel_id", "room_id",
+        "source_file", "line_id", "booking_id", "guest_id", "hotel_id", "room_id",
         F.col("_booking_date").alias("booking_date"), F.col("_check_in_date").alias("check_in_date"),
         F.col("_check_out_date").alias("check_out_date"), F.col("_num_guests").alias("num_guests"),
         F.col("booking_status"))
@@ -119,22 +120,30 @@ def import_feed(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
     """Type ``feed``, append kept lines to ``<target>/bookings`` and rejected
     lines with their reason to ``<target>/quarantine``; returns kept lines.
 
-    Both tables are partitioned by source file and each run overwrites only
-    the partitions of the files it reads, so rerunning over the same lines
-    adds and quarantines nothing twice."""
+    Both tables keep each line's source file and number.  Lines that are there
+    already are left out, so rerunning over the same lines adds nothing and a
+    further delivery of a source file adds only its new lines."""
     typed = type_feed(feed)
     staged = f"{target.rstrip('/')}/_typed/{new_snapshot_id()}"
     typed.write.parquet(staged)
     typed = spark.read.parquet(staged)
     kept = kept_lines(typed)
-    bookings = kept.join(typed.select("line_id", "source_file"), "line_id")
-    (bookings.select(*TABLES["bookings"].names, "source_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-     .parquet(f"{target.rstrip('/')}/bookings"))
-    (typed.where(F.col("reason").isNotNull()).select("line_id", "reason", "source_file")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
-     .parquet(f"{target.rstrip('/')}/quarantine"))
-    return kept
+    _append_lines(kept.select(*TABLES["bookings"].names, "source_file", "line_id"), f"{target.rstrip('/')}/bookings")
+    _append_lines(typed.where(F.col("reason").isNotNull()).select("reason", "source_file", "line_id"),
+                  f"{target.rstrip('/')}/quarantine")
+    return kept.drop("source_file")
+
+
+def _append_lines(lines: DataFrame, location: str) -> None:
+    """Add the lines that the table at ``location`` doesn't hold yet."""
+    try:
+        held = lines.sparkSession.read.schema(lines.schema).parquet(location).select("source_file", "line_id")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        lines = lines.join(held, ["source_file", "line_id"], "left_anti").select(*lines.columns)
+    lines.write.mode("append").parquet(location)
 
 
 def import_booking_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,10 +244,6 @@ SELECT table_name, rule, COUNT(*)::BIGINT AS violations FROM v GROUP BY table_na
 SAVE_TABLES_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS rows_written FROM {name}" for name in TABLE_ORDER)
 
-EXPORT_REPORTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report_name, COUNT(*)::BIGINT AS rows_written FROM ({getattr(reports, name.upper() + '_SQL')})"
-    for name in reports.REPORTS)
-
 CSV_ROUND_TRIP_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*)::BIGINT AS rows_written, COUNT(*)::BIGINT AS rows_read, "
     f"TRUE AS identical FROM {name}" for name in TABLE_ORDER)

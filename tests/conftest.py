@@ -6,11 +6,9 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,16 +41,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with every table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    for f in glob.glob(f"{folder}/*.parquet"):
-        name = os.path.basename(f)[: -len(".parquet")]
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    return con
-
-
-def rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

@@ -181,9 +181,10 @@ def test_demand_forecast_holds_out_as_well_as_a_trailing_mean(spark, sf001):
     fc = models.demand_forecast(t, as_of="2025-03-31")
     assert fc.count() == t.hotels.count() * 56
     assert fc.where(F.col("forecast_check_ins") < 0).count() == 0
-    actual = (t.bookings.dropDuplicates(["booking_id"]).groupBy("hotel_id", F.col("check_in_date").alias("forecast_date"))
+    active = t.bookings.dropDuplicates(["booking_id"]).where("booking_status <> 'cancelled'")
+    actual = (active.groupBy("hotel_id", F.col("check_in_date").alias("forecast_date"))
               .agg(F.count(F.lit(1)).alias("n")))
-    trailing = (t.bookings.dropDuplicates(["booking_id"])
+    trailing = (active
                 .where((F.col("check_in_date") <= "2025-03-31") & (F.col("check_in_date") > "2024-03-31"))
                 .groupBy("hotel_id").agg((F.count(F.lit(1)) / 365.0).alias("mean")))
     j = fc.join(actual, ["hotel_id", "forecast_date"], "left").fillna({"n": 0}).join(trailing, "hotel_id", "left").fillna({"mean": 0.0})

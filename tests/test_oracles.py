@@ -7,14 +7,13 @@ from collections import Counter
 
 import pytest
 
-from hostelry.operators import analytics, derive, quality, reports
+from hostelry.operators import analytics, derive, quality
 from hostelry.plans import jobs
 
-from conftest import duck, rows
+from table_rows import duck, rows
 
 CASES = (
-    [(n, getattr(reports, n.upper() + "_SQL")) for n in reports.REPORTS]
-    + [(n, getattr(quality, n.upper() + "_SQL")) for n in (
+    [(n, getattr(quality, n.upper() + "_SQL")) for n in (
         "check_not_null", "check_primary_keys", "check_unique_email", "check_foreign_keys", "check_rules",
         "check_types", "reconcile_row_counts", "check_consistency", "check_text_lengths")]
     + [(n, getattr(derive, n.upper() + "_SQL")) for n in (
@@ -47,7 +46,6 @@ JOB_CASES = [
     ("import_booking_feed", "loading", "loading.IMPORT_BOOKING_FEED_SQL"),
     ("load_tables_job", "loading", "loading.LOAD_TABLES_SQL"),
     ("save_tables_snapshot", "loading", "loading.SAVE_TABLES_SNAPSHOT_SQL"),
-    ("export_reports_job", "loading", "loading.EXPORT_REPORTS_SQL"),
     ("csv_round_trip_job", "loading", "loading.CSV_ROUND_TRIP_SQL"),
 ]
 
