@@ -79,20 +79,19 @@ def _near_earlier(documents: DataFrame, first: DataFrame) -> DataFrame:
              .select("id", "first", F.expr(_WORDS).alias("words")))
     lines = saved(lines, "candidates")
     variants = (lines.withColumn("n", F.size("words")).withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))"))
-                .withColumn("chain", F.expr(_CHAIN)).select("id", "first", F.explode(F.expr(_VARIANTS)).alias("v"))
-                .select("id", "first", "v.key", "v.whole"))
+                .withColumn("chain", F.expr(_CHAIN)).select("first", F.explode(F.expr(_VARIANTS)).alias("v"))
+                .select("first", "v.key", "v.whole"))
     variants = saved(variants, "variants")
-    own = F.struct("first", "id")
+    own = F.col("first")  # tells distinct lines apart
     # A whole line meets lines with a word more; a replaced word meets another in its place.
     earliest = (variants.groupBy("key").agg(
         F.min(F.when(F.col("whole"), own)).alias("same"), F.min(F.when(~F.col("whole"), own)).alias("longer"),
         F.min(F.when(F.col("whole").isNull(), own)).alias("replaced"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     met = F.when(F.col("whole"), F.col("longer")).when(~F.col("whole"), F.col("same")).otherwise(F.col("replaced"))
-    pairs = (variants.join(earliest, "key").withColumn("met", met).where(F.col("met.first") < F.col("first"))
-             .groupBy("id").agg(F.min("met").alias("met")).select("id", F.col("met.id").alias("near")))
-    words = lines.select("id", "words")
-    other = words.select(F.col("id").alias("near"), F.col("words").alias("others"))
-    return pairs.join(words, "id").join(other, "near").where(within_one_word("words", "others")).select("id", "near")
+    pairs = (variants.join(earliest, "key").withColumn("met", met).where(F.col("met") < F.col("first"))
+             .groupBy("first").agg(F.min("met").alias("met")))
+    other = lines.select(F.col("first").alias("met"), F.col("id").alias("near"), F.col("words").alias("others"))
+    return pairs.join(lines, "first").join(other, "met").where(within_one_word("words", "others")).select("id", "near")
 
 
 def within_one_word(a: str, b: str) -> Column:
