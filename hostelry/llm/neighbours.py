@@ -28,8 +28,8 @@ _USABLE = """size(embedding) > 0 AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"""
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, degree: int = 20, rounds: int = 2,
-            beam: int = 60, hops: int = 2) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, degree: int = 30, rounds: int = 2,
+            beam: int = 200, hops: int = 3) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found
     for every row of ``vectors`` (``vec_id, embedding``) that fulfils the SQL
     condition ``is_query``, ties to the smaller id.  NULL, zero and non-finite
