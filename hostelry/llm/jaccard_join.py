@@ -14,7 +14,11 @@ one-element segments, so that no pair is lost and few keys are spent.
 Equal sets are one class and are indexed once per task.  The sets under a
 common key are first compared with one of them only, by the exact sizes of
 intersection and union.  After that, sets under a common key are compared with
-each other where they are still in different components.
+each other where they are still in different components.  In a large family most
+of those pairs share a key but not enough elements.  There, sets are described by
+their differences from the one that all were compared with: two similar sets of
+which one is far from it have about half of these differences in common, so one
+of the rarer half is enough to find the pair.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostelry.functions.graph import edge_components
@@ -34,7 +38,7 @@ _KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(32)
 
 
-def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, family: int = 20) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
 
     A document's set holds its distinct shingles of ``words`` words, A-Z
@@ -42,6 +46,8 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     text has none and is linked with nothing.  Documents are linked when
     ``100 * intersection >= percent * union``; ``component_id`` is the
     smallest ``doc_id`` reachable by links.  Other columns play no part.
+    Keys of more than ``family`` sets are compared by differences; the result
+    does not depend on it.
     """
     texts = documents.select("doc_id", "text")
     sizes = saved(texts.mapInArrow(_sizes(words), "doc_id long, n_shingles long, set_id long"), "sizes")
@@ -53,16 +59,21 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     sets = saved(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
                  .mapInArrow(_sets(words), "node long, elements binary"), "sets")
 
-    links = saved(_linked(_stars(members), sets, percent), "links")
+    hubs = saved(_hubs(members), "hubs")
+    links = saved(_linked(_stars(members, hubs), sets, percent), "links")
     parts = edge_components(links)
     placed = members.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
     split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
                                        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
              .where("low < high").groupBy("n", "all").agg(F.min("key").alias("key")))
     apart = saved(placed.join(split.select("key"), "key"), "apart")
-    other = apart.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
-    rest = (apart.join(other, "key").where("part < other")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+    sized = apart.join(hubs.select("key", "a", "n"), "key")
+    few = sized.where(F.col("n") <= family)
+    other = few.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
+    rest = (few.select("key", "node", "part").join(other, "key").where("part < other")
+            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
+    many = sized.where((F.col("n") > family) & (F.col("node") != F.col("a"))).select("a", F.col("node").alias("b"), "part")
+    rest = saved(rest.union(_sharing_differences(many.distinct(), sets, percent)).distinct(), "pairs")
     final = edge_components(links.union(_linked(rest, sets, percent)))
 
     ends = classes.join(final, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
@@ -204,17 +215,67 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(owner[near])], ["key", "set_id"])
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """One set ``a`` of each key with every other set ``b`` of that key, each pair once."""
+def _hubs(members: DataFrame) -> DataFrame:
+    """``(key, a, n, all)``: the set ``a`` of each key that the others are
+    compared with, the number of sets and a hash of them."""
     # The text that others were copied from meets more sets than its copies
     # do, and is the best one to compare them with.
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
     met = members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("met"))
     rank = F.struct("met", (-F.col("node")).alias("node"))
-    hubs = (members.join(met, "node").groupBy("key").agg((-F.max(rank)["node"]).alias("a")).join(sizes, "key")
-            # Keys with the same members lead to the same comparisons.
-            .groupBy("n", "a", "all").agg(F.min("key").alias("key")))
-    return members.join(hubs, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    return members.join(met, "node").groupBy("key").agg((-F.max(rank)["node"]).alias("a")).join(sizes, "key")
+
+
+def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The hub ``a`` of each key with every other set ``b`` of that key, each pair once."""
+    # Keys with the same members lead to the same comparisons.
+    once = hubs.groupBy("n", "a", "all").agg(F.min("key").alias("key"))
+    return members.join(once, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+
+
+def _sharing_differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different parts among the sets around each hub that
+    can be similar.  ``around`` has hubs ``a``, sets ``b`` and their ``part``.
+
+    Sets similar to the hub are in its part, so one of a pair is far from it.
+    With ``d`` differences between hub and ``b``, a set that is far from the
+    hub and similar to ``b`` has more than ``spare`` of the ``d`` too; it is
+    found by any ``d - spare`` of them, and the rarest make the fewest pairs.
+    A pair stays if enough common differences can follow its first one.
+    """
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                hub, own = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint64) for c in ("left", "right"))
+                found = np.setxor1d(hub, own, assume_unique=True)
+                d, both = len(found), len(hub) + len(own)
+                spare = (d * (100 + percent) + (len(hub) - len(own)) * (100 - percent)) // (2 * (100 + percent))
+                far = d * (100 + percent) > both * (100 - percent)
+                same = batch.select(["a", "b", "part"]).take(pa.array(np.full(d, row)))
+                yield pa.RecordBatch.from_arrays(
+                    [*same.columns, pa.array(found.view(np.int64)), pa.array(np.full(d, d - spare)), pa.array(np.full(d, far)),
+                     pa.array(np.full(d, d)), pa.array(np.full(d, len(own)))],
+                    ["a", "b", "part", "element", "enough", "far", "d", "size"])
+
+    rows = saved(_with_sets(around, sets, "part").mapInArrow(
+        differences, "a long, b long, part long, element long, enough long, far boolean, d long, size long"), "differences")
+    common = rows.where("far").groupBy("a", "element").agg(F.count(F.lit(1)).alias("n"))
+    rarest = Window.partitionBy("a", "b").orderBy(F.col("n").asc_nulls_first(), "element")
+    ranked = saved(rows.join(common, ["a", "element"], "left").withColumn("left", F.col("d") - F.row_number().over(rarest))
+                   .where("n IS NOT NULL"), "ranked")
+    telling = ranked.where("left >= d - enough").select("a", "element", "b", "part", "left", "d", "size")
+    far = ranked.where("far").select("a", "element", *(F.col(c).alias(f"other_{c}") for c in ("b", "part", "left", "d", "size")))
+    most = 2 * (100 + percent) * (1 + F.least("left", "other_left"))
+    needed = (F.col("d") + F.col("other_d")) * (100 + percent) - (F.col("size") + F.col("other_size")) * (100 - percent)
+    return (telling.join(far, ["a", "element"]).where((F.col("part") != F.col("other_part")) & (most >= needed))
+            .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b")).distinct())
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame, *more: str) -> DataFrame:
+    """The pairs ``(a, b)`` with the elements of both sets."""
+    left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", *more, "left", "right")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -229,6 +290,4 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("elements").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("elements").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+    return _with_sets(pairs, sets).mapInArrow(run, "a long, b long")

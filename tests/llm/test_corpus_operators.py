@@ -68,6 +68,21 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
     assert got == _components(texts, words, percent)
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_large_families_of_near_duplicates_match_all_pairs(spark, with_original):
+    """Copies of one text with more and more words changed, some of them alike."""
+    rng = random.Random(5)
+    original = _prose(rng, 60).split()
+    texts = [" ".join(original)] * with_original
+    for changes in (0, 1, 2, 2, 3, 3, 3, 4, 4, 5) * 3:
+        copy = list(original)
+        for place in rng.sample(range(60), changes):
+            copy[place] = "new"
+        texts += [" ".join(copy)] * with_original + [" ".join(copy[:-1] + [f"end{changes}"]), " ".join(["start", *copy])]
+    got = sorted(map(tuple, jaccard_components(_docs(spark, texts), 4, 85, family=2).collect()))
+    assert got == _components(texts, 4, 85)
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(1)
     for _ in range(300):
