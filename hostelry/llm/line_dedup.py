@@ -27,6 +27,9 @@ _VARIANTS = f"""concat(array(struct(xxhash64(chain, n) AS key, true AS whole)),
         struct(xxhash64({_WITHOUT}, n - 1) AS key, false AS whole),
         struct(xxhash64({_WITHOUT}, n, i, 'replaced') AS key, CAST(null AS boolean) AS whole)))))"""
 
+# Document and place as one number, which hash aggregation can keep the least of.
+_ORDER = "CAST(doc_id AS decimal(20, 0)) * 2147483648BD + w.place"
+
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one.
@@ -74,7 +77,7 @@ def _near_earlier(documents: DataFrame, first: DataFrame) -> DataFrame:
               .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.place", "id")).alias("wanted")))
     lines = (documents.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
              .select("doc_id", "lines", F.explode("wanted").alias("w"))
-             .select(F.col("w.id").alias("id"), F.struct("doc_id", F.col("w.place").alias("place")).alias("first"),
+             .select(F.col("w.id").alias("id"), F.expr(_ORDER).alias("first"),
                      F.get("lines", F.col("w.place")).alias("line"))
              .select("id", "first", F.expr(_WORDS).alias("words")))
     lines = saved(lines, "candidates")
