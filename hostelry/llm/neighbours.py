@@ -1,10 +1,11 @@
-"""Approximate nearest neighbours by largest inner product.
+"""Nearest neighbours by largest inner product, to a measured recall.
 
-A neighbour graph starts from blocks of vectors that are close to the same
-pivot, and improves by descent: the neighbours of a vector are compared with
-each other, as they are likely to be near each other too.  A search starts at
-the query's neighbours in the graph and moves on, round by round, to the
-neighbours of the best vectors found so far.
+Vectors are dealt into blocks by the pivot whose direction is nearest, and a
+query is compared with whole blocks, those of its nearest pivots first.  How
+many blocks that takes depends on the data: a bounded set of queries is
+compared with every block, and the place of the blocks that hold their true
+neighbours says how far all queries have to go.  Where vectors have no
+structure that can be all blocks, and the result is exact.
 
 Of equal vectors only the first ``k + 1`` can appear in a result, and equal
 queries are searched once.
@@ -13,6 +14,7 @@ queries are searched once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,114 +23,145 @@ from pyspark.sql import functions as F
 
 from hostelry.session import saved
 
-BLOCK_ROWS = 1000
-MOST_PIVOTS = 4096
-_EDGE = "node long, near long, score double"
+CELL_ROWS = 4096  # larger blocks are compared in several cells
+MEASURED_QUERIES = 256
+_CHUNK = 1000
 _USABLE = """size(embedding) > 0 AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"""
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, degree: int = 30, rounds: int = 2,
-            beam: int = 200, hops: int = 3) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows found
-    for every row of ``vectors`` (``vec_id, embedding``) that fulfils the SQL
-    condition ``is_query``, ties to the smaller id.  NULL, zero and non-finite
-    vectors take no part; other columns play none."""
-    usable = (vectors.where(_USABLE).select("vec_id", "embedding").withColumn("same", F.xxhash64("embedding")))
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.99) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest other rows
+    of every row of ``vectors`` (``vec_id, embedding``) that fulfils the SQL
+    condition ``is_query``, ties to the smaller id.  Of the true neighbours of
+    the measured queries at least the share ``recall`` is found; 1 compares
+    them all.  NULL, zero and non-finite vectors take no part; other columns
+    play none."""
+    usable = vectors.where(_USABLE).select("vec_id", "embedding").withColumn("same", F.xxhash64("embedding"))
     copies = Window.partitionBy("same").orderBy("vec_id")
     nodes = saved(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1), "vectors")
-    graph = _blocks(nodes, degree)
-    for _ in range(rounds):
-        graph = saved(_descend(graph, nodes, degree), "graph")
-
     queries = usable.where(is_query).select(F.col("vec_id").alias("query_id"), "same")
-    first = nodes.where("copy = 1").join(queries.select("same").distinct(), "same", "left_semi")
-    starts = saved(first.select("same", F.col("vec_id").alias("node"), F.col("embedding").alias("query")), "starts")
-    own = nodes.join(starts.select("same"), "same", "left_semi").select("same", F.col("vec_id").alias("near"))
-    found = _scored(own.union(graph.join(starts, "node").select("same", "near")), starts, nodes, beam)
-    for _ in range(hops):
-        onward = found.join(graph.select(F.col("node").alias("near"), F.col("near").alias("next")), "near")
-        found = saved(_scored(onward.select("same", F.col("next").alias("near")).union(found.select("same", "near")),
-                              starts, nodes, beam), "found")
+    starts = saved(nodes.where("copy = 1").join(queries.select("same").distinct(), "same", "left_semi")
+                   .select("same", "embedding"), "starts")
+
+    pivots = _pivots(nodes)
+    blocks = saved(_ranked(nodes.select("vec_id", "embedding"), pivots, 1)
+                   .select("vec_id", "embedding", F.col("blocks")[0].alias("block")), "blocks")
+    depth = len(pivots)
+    if recall < 1:
+        measured = starts.orderBy(F.xxhash64("same", F.lit("measured"))).limit(MEASURED_QUERIES)
+        depth = _depth(_search(measured, blocks, pivots, depth, k + 1), k, recall)
+    best = _search(starts, blocks, pivots, depth, k + 1)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "near"))
-    best = _best(found, "same", k + 1)
     return (queries.join(best, "same").where("query_id != near").withColumn("rank", place).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("near").alias("vec_id"), "score"))
 
 
-def _best(edges: DataFrame, owner: str, most: int) -> DataFrame:
-    """The ``most`` nearest of each owner."""
-    order = Window.partitionBy(owner).orderBy(F.desc("score"), "near")
-    return edges.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place")
-
-
-def _scored(pairs: DataFrame, starts: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
-    """The nearest of the given candidates of each query, by exact score."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = _matrix(batch.column("query")), _matrix(batch.column("embedding"))
-            yield pa.RecordBatch.from_arrays([batch.column("same"), batch.column("near"), pa.array(np.einsum("ij,ij->i", a, b))],
-                                             ["same", "near", "score"])
-
-    rows = (pairs.distinct().join(nodes.select(F.col("vec_id").alias("near"), "embedding"), "near")
-            .join(starts.select("same", "query"), "same").select("same", "near", "query", "embedding"))
-    return _best(rows.mapInArrow(score, "same long, near long, score double"), "same", most)
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _near_within(ids: np.ndarray, x: np.ndarray, most: int) -> pa.Table:
-    """The nearest ``most`` rows of each row of a small group."""
-    scores = x @ x.T
-    np.fill_diagonal(scores, -np.inf)
-    most = min(most, len(ids) - 1)
-    if most < 1:
-        return pa.table({"node": ids[:0], "near": ids[:0], "score": np.empty(0)})
-    top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-    return pa.table({"node": np.repeat(ids, most), "near": ids[top].ravel(), "score": np.take_along_axis(scores, top, 1).ravel()})
-
-
-def _blocks(nodes: DataFrame, degree: int) -> DataFrame:
-    """A first graph from blocks of vectors near the same pivots."""
-    count = nodes.count()
-    wanted = int(min(MOST_PIVOTS, max(1, count // 300)))
-    sample = nodes.orderBy(F.xxhash64("vec_id")).limit(wanted).select("embedding").toArrow()["embedding"].combine_chunks()
-    if not len(sample):
-        return nodes.select(F.col("vec_id").alias("node"), F.col("vec_id").alias("near"), F.lit(0.0).alias("score"))
-    pivots = nodes.sparkSession.sparkContext.broadcast(_matrix(sample))
-    parts = max(1, 3 * count // wanted // BLOCK_ROWS)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pivots(nodes: DataFrame) -> np.ndarray:
+    """Directions of about as many vectors as there are vectors to each."""
+    distinct = nodes.where("copy = 1")
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(max(1, isqrt(distinct.count()))).select("embedding").toArrow()
+    if not sample.num_rows:
+        return np.empty((0, 1))
+    x = _matrix(sample["embedding"].combine_chunks())
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _ranked(rows: DataFrame, pivots: np.ndarray, most: int) -> DataFrame:
+    """``rows`` with the ``most`` nearest ``blocks`` of their ``embedding``, nearest first."""
+    shared = rows.sparkSession.sparkContext.broadcast(pivots)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _CHUNK):
+                batch = whole.slice(at, _CHUNK)
+                scores = -(_matrix(batch.column("embedding")) @ shared.value.T)
+                order = scores.argmin(axis=1)[:, None] if most == 1 else scores.argsort(axis=1, kind="stable")[:, :most]
+                ends = np.arange(len(order) + 1, dtype=np.int32) * order.shape[1]
+                ranked = pa.ListArray.from_arrays(pa.array(ends), pa.array(order.ravel().astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, ranked], [*batch.schema.names, "blocks"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(rank, f"{fields}, blocks array<int>")
+
+
+def _depth(found: DataFrame, k: int, recall: float) -> int:
+    """How many blocks hold the share ``recall`` of the neighbours in ``found``.
+    A query finds itself too, which doesn't count."""
+    turns = np.sort(found.select("turn").toArrow()["turn"].to_numpy())
+    missed = int((1 - recall) * len(turns) * k / (k + 1))
+    return int(turns[len(turns) - 1 - missed]) + 1 if len(turns) else 1
+
+
+def _search(starts: DataFrame, blocks: DataFrame, pivots: np.ndarray, depth: int, most: int) -> DataFrame:
+    """``(same, near, score, turn)``: the ``most`` nearest vectors of each query
+    in its ``depth`` nearest blocks; ``turn`` is the place of the vector's block."""
+    cells = F.broadcast(blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("parts")))
+    cell = F.col("part") * len(pivots) + F.col("block")
+    held = (blocks.join(cells, "block").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+            .select(cell.alias("cell"), F.lit(-1).alias("turn"), F.col("vec_id").alias("id"), "embedding",
+                    F.lit(None).cast("double").alias("bar")))
+    asked = (_ranked(starts, pivots, depth).select("same", "embedding", F.posexplode("blocks").alias("turn", "block"))
+             .join(cells, "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select(cell.alias("cell"), "turn", F.col("same").alias("id"), "embedding"))
+    # The nearest blocks set a bar that few vectors of the others reach.
+    near = isqrt(depth)
+    first = saved(_best(_compared(held, asked.where(F.col("turn") < near).withColumn("bar", F.lit(None).cast("double")), most),
+                        most), "found")
+    if near >= depth:
+        return first
+    bars = first.groupBy(F.col("same").alias("id")).agg(F.when(F.count(F.lit(1)) >= most, F.min("score")).alias("bar"))
+    rest = _compared(held, asked.where(F.col("turn") >= near).join(bars, "id", "left").select(*held.columns), most)
+    return saved(_best(first.union(rest), most), "found")
+
+
+def _best(found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest of each query."""
+    order = Window.partitionBy("same").orderBy(F.desc("score"), "near")
+    return found.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place")
+
+
+def _compared(held: DataFrame, asked: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest vectors of each query in each cell, if they reach its bar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The vectors of a cell come first, then the queries that ask for it.
+        at, ids, vectors = None, [], []
         for batch in batches:
-            close = np.argsort(-(_matrix(batch.column("embedding")) @ pivots.value.T), axis=1)[:, :3]
-            at = np.repeat(np.arange(batch.num_rows), close.shape[1])
-            rows = batch.take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([pa.array(close.ravel()), rows.column("vec_id"), rows.column("embedding")],
-                                             ["block", "vec_id", "embedding"])
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        ids, x = rows["vec_id"].to_numpy(), _matrix(rows["embedding"].chunk(0))
-        cuts = range(0, len(ids), 2 * BLOCK_ROWS)
-        return pa.concat_tables([_near_within(ids[c:c + 2 * BLOCK_ROWS], x[c:c + 2 * BLOCK_ROWS], degree) for c in cuts])
-
-    placed = nodes.select("vec_id", "embedding").mapInArrow(assign, "block long, vec_id long, embedding array<float>")
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")
-    edges = placed.select("block", part, "vec_id", "embedding").groupBy("block", "part").applyInArrow(compare, _EDGE)
-    return saved(_best(edges.distinct(), "node", degree), "graph")
-
-
-def _descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    """The graph after comparing the neighbours of every vector, in either
-    direction, with each other."""
-    back = _best(graph.select(F.col("near").alias("node"), F.col("node").alias("near"), "score"), "node", degree)
-    around = graph.select("node", "near").union(back.select("node", "near")).distinct()
-    rows = around.join(nodes.select(F.col("vec_id").alias("near"), "embedding"), "near").select("node", "near", "embedding")
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        return _near_within(group["near"].to_numpy(), _matrix(group["embedding"].chunk(0)), degree // 3)
-
-    return _best(rows.groupBy("node").applyInArrow(compare, _EDGE).union(graph).distinct(), "node", degree)
+            cell, turn = batch.column("cell").to_numpy(), batch.column("turn").to_numpy()
+            changes = np.flatnonzero((np.diff(cell) != 0) | (np.diff(turn < 0) != 0)) + 1
+            for start, end in zip([0, *changes], [*changes, len(cell)]):
+                if cell[start] != at:
+                    at, ids, vectors = cell[start], [], []
+                if turn[start] < 0:
+                    rows = batch.slice(start, end - start)
+                    ids.append(rows.column("id").to_numpy())
+                    vectors.append(_matrix(rows.column("embedding")))
+                    continue
+                ids, vectors = [np.concatenate(ids)], [np.concatenate(vectors)]
+                for low in range(start, end, _CHUNK):
+                    yield _nearest_in(batch.slice(low, min(_CHUNK, end - low)), ids[0], vectors[0], most)
+
+    rows = held.union(asked).repartition("cell").sortWithinPartitions("cell", "turn")
+    return rows.mapInArrow(compare, "same long, near long, score double, turn int")
+
+
+def _nearest_in(queries: pa.RecordBatch, ids: np.ndarray, x: np.ndarray, most: int) -> pa.RecordBatch:
+    q = _matrix(queries.column("embedding"))
+    scores = q @ x.T
+    most = min(most, len(ids))
+    bar = queries.column("bar").fill_null(-np.inf).to_numpy()
+    least = np.maximum(np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most], bar)
+    # Products of whole matrices may differ in their last bits, so ties are settled by products of single rows.
+    row, col = np.nonzero(scores >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+    exact = np.einsum("ij,ij->i", q[row], x[col])
+    order = np.lexsort((ids[col], -exact, row))
+    row, col, exact = row[order], col[order], exact[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < most
+    row = row[kept]
+    return pa.RecordBatch.from_arrays(
+        [queries.column("id").take(pa.array(row)), pa.array(ids[col[kept]]), pa.array(exact[kept]), queries.column("turn").take(pa.array(row))],
+        ["same", "near", "score", "turn"])

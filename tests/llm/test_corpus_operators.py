@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hostelry.llm.chat_format import format_conversations, read_turns
@@ -172,6 +173,19 @@ def test_neighbours_of_small_tables_are_exact(spark):
         assert got[got.query_id == q].sort_values("rank").vec_id.tolist() == best
 
 
+def test_neighbours_are_found_among_vectors_without_structure(spark):
+    """In many random directions no vector's neighbours lead to its others."""
+    x = np.random.default_rng(1).normal(size=(12_000, 256)).astype(np.float32)
+    rows = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))})
+    got = nearest(spark.createDataFrame(rows), "vec_id % 400 = 0").toPandas().groupby("query_id").vec_id.agg(set)
+    hits = 0
+    for q, found in got.items():
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        hits += len(found & set(np.argsort(-scores)[:20].tolist()))
+    assert len(got) == 30 and hits >= 0.97 * 20 * 30
+
+
 def test_classifiers_learn_and_score_odd_texts(spark):
     rng = random.Random(6)
     # Made-up texts: bad ones shout, toxic ones hold a made-up insult.
