@@ -19,13 +19,17 @@ _WORDS = r"split(trim(BOTH ' \t\r' FROM line), '[ \t\r]+')"
 # Keys of the first and of the last words; a line may be the shorter or the longer one.
 _HALVES = """array_distinct(flatten(transform(array(n div 2, (n - 1) div 2), k -> array(
     xxhash64('first', k, slice(words, 1, k)), xxhash64('last', k, slice(words, -k, k))))))"""
-_CHAIN = "aggregate(sequence(0, n), 0L, (s, i) -> s ^ xxhash64(get(hashes, i - 1), get(hashes, i)))"
-_WITHOUT = """chain ^ xxhash64(get(hashes, i - 1), get(hashes, i)) ^ xxhash64(get(hashes, i), get(hashes, i + 1))
-    ^ xxhash64(get(hashes, i - 1), get(hashes, i + 1))"""
-_VARIANTS = f"""concat(array(struct(xxhash64(chain, n) AS key, true AS whole)),
-    flatten(transform(sequence(0, n - 1), i -> array(
-        struct(xxhash64({_WITHOUT}, n - 1) AS key, false AS whole),
-        struct(xxhash64({_WITHOUT}, n, i, 'replaced') AS key, CAST(null AS boolean) AS whole)))))"""
+# A line's hash joins those of its words with their places, so it depends on their order.  Words after a
+# deleted one move up a place.  Hashes of all lines with a word less come from running totals.
+_AT = "transform(hashes, (h, i) -> xxhash64(h, i))"
+_MOVED = "transform(hashes, (h, i) -> xxhash64(h, i - 1))"
+_TOTAL = "aggregate({0}, 0L, (s, h) -> s ^ h)"
+_RUNNING = """aggregate(sequence(0, CAST(ceil(log2(n)) AS int)), zip_with(at, moved, (a, b) -> a ^ b),
+    (t, s) -> transform(t, (x, i) -> x ^ coalesce(get(t, i - shiftleft(1, s)), 0L)))"""
+_VARIANTS = """concat(array(struct(xxhash64(chain, n) AS key, true AS whole)),
+    flatten(transform(zip_with(running, at, (r, a) -> r ^ a), (h, i) -> array(
+        struct(xxhash64(h ^ rest, n - 1) AS key, false AS whole),
+        struct(xxhash64(h ^ rest, n, i, 'replaced') AS key, CAST(null AS boolean) AS whole)))))"""
 
 # Document and place as one number, which hash aggregation can keep the least of.
 _ORDER = "CAST(doc_id AS decimal(20, 0)) * 2147483648BD + w.place"
@@ -82,7 +86,9 @@ def _near_earlier(documents: DataFrame, first: DataFrame) -> DataFrame:
              .select("id", "first", F.expr(_WORDS).alias("words")))
     lines = saved(lines, "candidates")
     variants = (lines.withColumn("n", F.size("words")).withColumn("hashes", F.expr("transform(words, w -> xxhash64(w))"))
-                .withColumn("chain", F.expr(_CHAIN)).select("first", F.explode(F.expr(_VARIANTS)).alias("v"))
+                .withColumn("at", F.expr(_AT)).withColumn("moved", F.expr(_MOVED))
+                .withColumn("chain", F.expr(_TOTAL.format("at"))).withColumn("rest", F.expr(_TOTAL.format("moved")))
+                .withColumn("running", F.expr(_RUNNING)).select("first", F.explode(F.expr(_VARIANTS)).alias("v"))
                 .select("first", "v.key", "v.whole"))
     variants = saved(variants, "variants")
     own = F.col("first")  # tells distinct lines apart

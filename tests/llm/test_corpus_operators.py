@@ -123,6 +123,23 @@ def test_lines_one_word_apart_go_but_the_earliest(spark):
     assert got == {0: one, 1: f"short line\n{two}", 2: "", 3: "", 4: "", 5: texts[5], 6: None, 7: "", 8: "short line"}
 
 
+def test_lines_of_few_different_words_match_all_pairs(spark):
+    """Rows of a table repeat their words, in one order or another."""
+    rng = random.Random(7)
+    lines = ["| 1 | 1 | 7 |", "| 0 | 0 | 6 |", "| 0 | 0 | 7 |"]
+    lines += [" ".join(rng.choices("|01", k=rng.randint(5, 12))) for _ in range(400)]
+
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    words = [line.split() for line in lines]
+    want = {i: "" if any(near(words[i], w) for w in words[:i]) else line for i, line in enumerate(lines)}
+    assert dict(drop_repeated_lines(_docs(spark, lines)).select("doc_id", "text").collect()) == want
+
+
 def test_benchmark_windows(spark):
     rng = random.Random(3)
     item = _prose(rng, 14)
