@@ -166,6 +166,24 @@ def test_notices_are_found_and_others_are_not(spark):
     assert got == set(enumerate(NOTICES))
 
 
+def test_standard_licence_headers_are_found(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    texts = {
+        gnu.format("General Public License", 3): "GPL-3.0", gnu.format("General Public License", 2): "GPL-2.0",
+        gnu.format("Lesser General Public License", 3): "LGPL-3.0", gnu.format("Lesser General Public License", 2.1): "LGPL-2.1",
+        gnu.format("Affero General Public License", 3): "AGPL-3.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication": "CC0-1.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "https://creativecommons.org/licenses/by/4.0/": "CC-BY-4.0",
+    }
+    got = {(r.doc_id, r.license) for r in scan_licenses(_docs(spark, [f"Some words before. {t} And after." for t in texts])).collect()}
+    assert got == set(enumerate(texts.values()))
+
+
 def test_mix_gives_shortages_to_siblings(spark):
     rows = [(i, "a b c d", "web", "small" if i < 10 else "large") for i in range(100)] + [(100 + i, "a b", "books", "one") for i in range(50)]
     docs = spark.createDataFrame([*rows, (999, None, None, None)], "doc_id long, text string, domain string, source string")
