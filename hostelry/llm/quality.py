@@ -85,7 +85,7 @@ def _measured(documents: DataFrame, model: CompressionModel, more: str = "") ->
 
 def _dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train on."""
-    pieces = [t[at:at + 2 * SEGMENT] for t in texts for at in range(0, len(t), 8 * SEGMENT)]
+    pieces = [t[at:at + 2 * SEGMENT] for t in texts for at in range(0, len(t), 2 * SEGMENT)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:

@@ -16,7 +16,7 @@ from hostelry.llm.license_scan import NOTICES, scan_licenses
 from hostelry.llm.line_dedup import drop_repeated_lines
 from hostelry.llm.mixing import mix_sources
 from hostelry.llm.neighbours import nearest
-from hostelry.llm.quality import score_quality, train_quality
+from hostelry.llm.quality import _dictionary, score_quality, train_quality
 from hostelry.llm.substring_dedup import drop_repeated_strings
 from hostelry.llm.suffix_array import common_prefixes, suffix_array
 from hostelry.llm.toxicity import score_toxicity, train_toxicity
@@ -237,6 +237,13 @@ def test_classifiers_learn_and_score_odd_texts(spark):
         assert score(docs, train(sample.limit(0))).where("score != 0.5").count() == 0
 
 
+def test_dictionaries_learn_from_whole_texts():
+    rng = random.Random(8)
+    late = b"wording that comes late in every text"
+    texts = [_prose(rng, 600).encode()[:2500] + b" " + late + b" " + _prose(rng, 100).encode() for _ in range(300)]
+    assert late in _dictionary(texts)
+
+
 def test_empty_tables(spark):
     none = _docs(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
