@@ -3,6 +3,8 @@ applies one operator with its production settings to every row."""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from hostelry.llm.license_scan import scan_licenses
 from hostelry.llm.line_dedup import drop_repeated_lines
 from hostelry.llm.mixing import mix_sources
 from hostelry.llm.neighbours import nearest
+from hostelry.llm.passage_dedup import drop_repeated_passages
 from hostelry.llm.quality import score_quality, train_quality
 from hostelry.llm.substring_dedup import drop_repeated_strings
 from hostelry.llm.toxicity import score_toxicity, train_toxicity
+from hostelry.llm.vector_codes import encode_vectors
+from hostelry.session import saved
 
 TOXICITY_SAMPLE = 16_000
 QUALITY_SAMPLE = 12_000
@@ -96,3 +101,21 @@ def repeated_strings_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest(_read(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document are covered by runs of 35 words that
+    occur elsewhere, and a digest of the rest."""
+    found = drop_repeated_passages(_read(spark, folder, "documents"), words=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as 16 codebook entries, its squared error, the errors of
+    its label together, and a digest of the codebooks."""
+    coded, codebooks = encode_vectors(_read(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = saved(coded.select("vec_id", "label", "code", "error"), "codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

@@ -74,8 +74,9 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         begin = end
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
-    """The words of each text, hashed with A-Z lower-cased."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED, fold: np.ndarray = LOWER) -> Words:
+    """The words of each text; bytes are hashed as ``fold`` has them, by default
+    with A-Z lower-cased."""
     data, offsets = text_bytes(texts)
     n = len(data)
     inside = word_bytes[data]
@@ -88,7 +89,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
     end = np.flatnonzero(inside & ~after) + 1
     up, down = power_table(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
+    np.cumsum((fold[data].astype(np.uint64) + np.uint64(1)) * up[:n], out=total[1:])
     hashed = mix((total[end] - total[start]) * down[start])
     first = np.searchsorted(start, offsets)
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
@@ -106,6 +107,26 @@ def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def range_hashes(hashes: np.ndarray):
+    """A function of begins and ends that hashes these runs of ``hashes``."""
+    up, down = power_table(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)])])
+    return lambda begin, end: mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the smallest of every ``width`` consecutive values stands, by its
+    upper 32 bits, the first if several."""
+    least = (values >> np.uint64(32) << np.uint64(32)) + np.arange(len(values), dtype=np.uint64)
+    span = 1
+    while 2 * span <= width:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    rest = width - span
+    least = np.minimum(least[:len(least) - rest], least[rest:])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, kept for the next batch."""
     if len(_powers["up"]) < n:
