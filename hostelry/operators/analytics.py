@@ -122,6 +122,15 @@ FROM hotels h LEFT JOIN b ON b.hotel_id = h.hotel_id LEFT JOIN r ON r.hotel_id =
 """
 
 
+# ---------------------------------------------------------------------------
+def compare_hotels(before: Tables, after: Tables) -> DataFrame:
+    """Bookings, cancellations and paid revenue of every hotel in two states of the tables."""
+    measures = ["bookings", "cancelled", "paid_revenue"]
+    old, new = (hotel_scorecard(t).select("hotel_id", *(F.col(m).alias(f"{m}_{when}") for m in measures))
+                for when, t in (("before", before), ("after", after)))
+    return old.join(new, "hotel_id").select("hotel_id", *(f"{m}_{when}" for m in measures for when in ("before", "after")))
+
+
 # ---------------------------------------------------------------------------
 def daily_occupancy(t: Tables) -> DataFrame:
     """Rooms occupied per hotel and night, each room once per night."""

@@ -330,6 +330,18 @@ WHERE h.total_rooms IS DISTINCT FROM (SELECT COUNT(*) FROM rooms r WHERE r.hotel
 """
 
 
+# ---------------------------------------------------------------------------
+def breaks_a_rule(table: str) -> Column:
+    """Whether a row of ``table`` can't be stored as declared: a required value
+    is missing, a value rule is broken, or a text is too long (spaces at its
+    end don't count)."""
+    columns = TABLES[table].columns
+    bad = [F.col(c.name).isNull() for c in columns if c.required]
+    bad += [~F.coalesce(test, F.lit(True)) for _, test in _rules().get(table, [])]
+    bad += [F.coalesce(F.length(F.rtrim(c.name)) > c.max_length, F.lit(False)) for c in columns if c.max_length]
+    return reduce(Column.__or__, bad)
+
+
 # ---------------------------------------------------------------------------
 def check_text_lengths(t: Tables) -> DataFrame:
     """Text values longer than their column's declared length, per table:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from hostelry.functions.parse import is_blank, parse_date, parse_int
 from hostelry.operators import quality, reports
+from hostelry.operators.admission import admit_rows
+from hostelry.operators.identity import guest_summary, merge_guests
 from hostelry.schemas import BOOKING_STATUSES, FEED_FIELDS, TABLE_ORDER, TABLES
 from hostelry.session import fresh_location
 from hostelry.sources.csv import load_csv, read_csv, write_csv
-from hostelry.sources.snapshot import new_snapshot_id, write_snapshot
+from hostelry.sources.snapshot import new_snapshot_id, open_tables, publish_tables, write_snapshot
 from hostelry.tables import Tables, conform, read_feed, read_tables
 
 
@@ -60,6 +62,45 @@ def load_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
+def load_valid_tables(spark: SparkSession, t: Tables, target: str) -> tuple[str, DataFrame]:
+    """Publish the rows of ``t`` that the declared constraints admit as one
+    snapshot under ``target`` and write the others whole, with their cause, to
+    ``<snapshot>/quarantine/<table>``; the snapshot folder and ``(table_name,
+    row_key, cause)`` of the refused rows."""
+    accepted, refused = admit_rows(t)
+    sid = new_snapshot_id()
+    keys = []
+    for name, rows in refused.items():
+        at = f"{target.rstrip('/')}/{sid}/quarantine/{name}"
+        rows.write.mode("overwrite").parquet(at)
+        keys.append(spark.read.schema(rows.schema).parquet(at).select(
+            F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), "cause"))
+    return publish_tables(spark, accepted, target, sid), reduce(DataFrame.unionByName, keys)
+
+
+def load_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the valid rows of the nine tables; the refused rows and why."""
+    return load_valid_tables(spark, read_tables(spark, folder), fresh_location(spark, "valid_rows"))[1]
+
+
+# ---------------------------------------------------------------------------
+def merge_guest_tables(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """Publish the tables with guest records merged by email as one snapshot
+    under ``target``, with ``<snapshot>/merges`` telling which record went
+    where; the merged guests with their number of records, bookings and reviews."""
+    sid = new_snapshot_id()
+    merged, merges = merge_guests(t)
+    at = f"{target.rstrip('/')}/{sid}/merges"
+    merges.write.mode("overwrite").parquet(at)
+    publish_tables(spark, merged, target, sid)
+    return guest_summary(open_tables(spark, target), spark.read.schema(merges.schema).parquet(at))
+
+
+def merge_guest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One guest for each email, with bookings and reviews moved to it."""
+    return merge_guest_tables(spark, read_tables(spark, folder), fresh_location(spark, "merged_guests"))
+
+
 # ---------------------------------------------------------------------------
 def save_tables(spark: SparkSession, t: Tables, target: str, snapshot_id: str | None = None) -> str:
     """Write the nine tables under their declared schemas, parents first, as

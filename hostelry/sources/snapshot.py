@@ -1,8 +1,9 @@
 """Versioned table snapshots with an all-or-nothing switch.
 
 A snapshot is a folder ``<root>/<snapshot_id>/`` holding one Parquet folder
-per table.  Tables are written first; a ``_COMMITTED`` marker is created
-last.  Readers open the newest committed snapshot, so a job stopped part-way
+per table and a list of where each table lies; tables that did not change may
+lie elsewhere, in an earlier snapshot or where they were first delivered.
+Tables are written first; a ``_COMMITTED`` marker is created last.  Readers open the newest committed snapshot, so a job stopped part-way
 leaves the previous snapshot in use, and rerunning with the same
 ``snapshot_id`` overwrites the partial tables and commits.  A snapshot is
 never written over the one being read: each write goes to a new id.
@@ -15,7 +16,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hostelry.schemas import TABLE_ORDER, TABLES
+from hostelry.tables import Tables, conform, read_stored
+
 MARKER = "_COMMITTED"
+LIST = "_tables"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,13 +35,17 @@ def new_snapshot_id() -> str:
 
 
 def write_snapshot(spark: SparkSession, root: str, tables: list[tuple[str, DataFrame]],
-                   snapshot_id: str | None = None) -> str:
-    """Write ``tables`` in the given (parent-first) order as one snapshot and
-    commit it; returns the snapshot folder."""
+                   snapshot_id: str | None = None, elsewhere: dict[str, str] | None = None) -> str:
+    """Write ``tables`` in the given (parent-first) order as one snapshot,
+    list them with the tables that lie ``elsewhere``, and commit it; returns
+    the snapshot folder."""
     sid = snapshot_id or new_snapshot_id()
     folder = f"{root.rstrip('/')}/{sid}"
     for name, df in tables:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    places = {**(elsewhere or {}), **{name: f"{folder}/{name}" for name, _ in tables}}
+    (spark.createDataFrame(list(places.items()), "table_name string, location string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{folder}/{LIST}"))
     fs, marker = _fs(spark, f"{folder}/{MARKER}")
     fs.create(marker, True).close()
     return folder
@@ -60,5 +69,16 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return found[-1] if found else None
 
 
-def read_snapshot_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+def publish_tables(spark: SparkSession, t: Tables, root: str, snapshot_id: str | None = None) -> str:
+    """A new snapshot of all nine tables: changed ones are written under their
+    declared schemas, the others are referred to where they lie."""
+    changed = [(name, conform(t.get(name), TABLES[name])) for name in TABLE_ORDER if name not in t.stored]
+    return write_snapshot(spark, root, changed, snapshot_id, dict(t.stored))
+
+
+def open_tables(spark: SparkSession, root: str) -> Tables:
+    """The nine tables of the newest committed snapshot under ``root``."""
+    folder = latest_snapshot(spark, root)
+    if folder is None:
+        raise FileNotFoundError(f"no committed snapshot under {root}")
+    return read_stored(spark, dict(spark.read.parquet(f"{folder}/{LIST}").collect()))

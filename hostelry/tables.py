@@ -9,7 +9,8 @@ rows and columns a report needs travel through that shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from hostelry.schemas import BOOKING_IMPORT, BOOKING_REQUESTS, CANCELLATIONS, TA
 
 @dataclass(frozen=True)
 class Tables:
+    """The nine tables.  ``stored`` names the Parquet location of each one that is
+    as it was read, so that a new state can refer to it instead of copying it."""
     hotels: DataFrame
     guests: DataFrame
     room_types: DataFrame
@@ -28,15 +31,18 @@ class Tables:
     bookings: DataFrame
     payments: DataFrame
     reviews: DataFrame
+    stored: Mapping[str, str] = field(default_factory=dict)
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **changes: DataFrame) -> "Tables":
-        return replace(self, **changes)
+        """The tables with some of them changed."""
+        kept = {name: at for name, at in self.stored.items() if name not in changes}
+        return replace(self, stored=kept, **changes)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLES]
 
 
 def conform(df: DataFrame, table: Table) -> DataFrame:
@@ -55,14 +61,15 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
     return df.select(*out)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of ``folder`` typed as declared; never inferred from the data."""
-    raw = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return conform(raw, TABLES[name])
+def read_stored(spark: SparkSession, stored: Mapping[str, str]) -> Tables:
+    """The nine tables at the given locations, typed as declared; never
+    inferred from the data."""
+    return Tables(**{name: conform(spark.read.parquet(stored[name]), TABLES[name]) for name in TABLES}, stored=stored)
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(**{name: read_table(spark, folder, name) for name in TABLES})
+    """The nine tables of a folder with one Parquet file or folder for each."""
+    return read_stored(spark, {name: f"{folder.rstrip('/')}/{name}.parquet" for name in TABLES})
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
