@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostelry.schemas import TABLE_ORDER, TABLES
 from hostelry.tables import Tables, conform, read_stored
@@ -44,7 +45,8 @@ def write_snapshot(spark: SparkSession, root: str, tables: list[tuple[str, DataF
     for name, df in tables:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
     places = {**(elsewhere or {}), **{name: f"{folder}/{name}" for name, _ in tables}}
-    (spark.createDataFrame(list(places.items()), "table_name string, location string").coalesce(1)
+    listed = F.create_map(*[F.lit(text) for place in places.items() for text in place])
+    (spark.range(1).select(F.explode(listed).alias("table_name", "location")).coalesce(1)
      .write.mode("overwrite").parquet(f"{folder}/{LIST}"))
     fs, marker = _fs(spark, f"{folder}/{MARKER}")
     fs.create(marker, True).close()
