@@ -13,24 +13,24 @@ one-element segments, so that no pair is lost and few keys are spent.
 
 Equal sets are one class and are indexed once per task.  The sets under a
 common key are first compared with one of them only, by the exact sizes of
-intersection and union.  After that, sets under a common key are compared with
-each other where they are still in different components.  In a large family most
-of those pairs share a key but not enough elements.  There, sets are described by
-their differences from the one that all were compared with: two similar sets of
-which one is far from it have about half of these differences in common, so one
-of the rarer half is enough to find the pair.
+intersection and union.  Where the sets under a key are still in different
+components, all sets linked by such keys form a group.  They are compared with one
+set of the group and described by their differences from it, each set once: two
+similar sets of which one is far from that set have about half of these
+differences in common, so one of the rarer half is enough to find the pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostelry.functions.graph import edge_components
+from hostelry.functions.graph import edge_components, link_components
 from hostelry.llm.words import SPACED, mix, sequence_hashes, slices, split_words
 from hostelry.session import saved
 
@@ -38,7 +38,7 @@ _KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(32)
 
 
-def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80, family: int = 20) -> DataFrame:
+def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
 
     A document's set holds its distinct shingles of ``words`` words, A-Z
@@ -46,8 +46,6 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     text has none and is linked with nothing.  Documents are linked when
     ``100 * intersection >= percent * union``; ``component_id`` is the
     smallest ``doc_id`` reachable by links.  Other columns play no part.
-    Keys of more than ``family`` sets are compared by differences; the result
-    does not depend on it.
     """
     texts = documents.select("doc_id", "text")
     sizes = saved(texts.mapInArrow(_sizes(words), "doc_id long, n_shingles long, set_id long"), "sizes")
@@ -57,7 +55,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     shared = keys.repartition("key").mapInArrow(_shared, "key long, set_id long")
     members = saved(shared.join(classes, "set_id").select("key", "node"), "keys")
     sets = saved(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id")
-                 .mapInArrow(_sets(words), "node long, elements binary"), "sets")
+                 .mapInArrow(_sets(words), "node long, size int, elements binary"), "sets")
 
     hubs = saved(_hubs(members), "hubs")
     links = saved(_linked(_stars(members, hubs), sets, percent), "links")
@@ -66,14 +64,9 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
                                        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
              .where("low < high").groupBy("n", "all").agg(F.min("key").alias("key")))
-    apart = saved(placed.join(split.select("key"), "key"), "apart")
-    sized = apart.join(hubs.select("key", "a", "n"), "key")
-    few = sized.where(F.col("n") <= family)
-    other = few.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
-    rest = (few.select("key", "node", "part").join(other, "key").where("part < other")
-            .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
-    many = sized.where((F.col("n") > family) & (F.col("node") != F.col("a"))).select("a", F.col("node").alias("b"), "part")
-    rest = saved(rest.union(_sharing_differences(many.distinct(), sets, percent)).distinct(), "pairs")
+    apart = saved(placed.join(split.select("key"), "key").join(sets.select("node", "size"), "node"), "apart")
+    around = saved(_around(apart, percent), "around")
+    rest = saved(around.where("a != b").select("a", "b").union(_sharing_differences(around, sets, percent)).distinct(), "pairs")
     final = edge_components(links.union(_linked(rest, sets, percent)))
 
     ends = classes.join(final, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
@@ -137,8 +130,9 @@ def _sets(words: int):
             for part in slices(batch, "text"):
                 hashes, first = _shingle_sets(part.column("text"), words)
                 elements = [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(elements, pa.binary())],
-                                                 ["node", "elements"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(first).astype(np.int32)), pa.array(elements, pa.binary())],
+                    ["node", "size", "elements"])
     return run
 
 
@@ -233,6 +227,23 @@ def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
     return members.join(once, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
 
 
+def _around(apart: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, part)``: every set ``b`` under a key whose sets are not all in one
+    ``part`` yet, with the one set ``a`` that all sets are compared with which
+    are linked by such keys, directly or in a chain.
+
+    Chains are followed among keys of about one size only, so that ``a`` is never
+    much larger than the sets around it.  Each set has two such sizes at most."""
+    band = F.floor(F.log("size") / log(100 / percent)).cast("long")
+    sized = apart.join(apart.groupBy("key").agg(F.min(band).alias("band")), "key")
+    place = F.struct("band", "part").alias("place")
+    groups = link_components(sized.select(place, "key").distinct(), node="place", link="key")
+    rows = sized.select(place, "node", "part").groupBy("place", "node", "part").agg(F.count(F.lit(1)).alias("met"))
+    rows = saved(rows.join(groups, "place").groupBy("component", "node", "part").agg(F.sum("met").alias("met")), "groups")
+    centres = rows.groupBy("component").agg((-F.max(F.struct("met", (-F.col("node")).alias("node")))["node"]).alias("a"))
+    return rows.join(centres, "component").select("a", F.col("node").alias("b"), "part").distinct()
+
+
 def _sharing_differences(around: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different parts among the sets around each hub that
     can be similar.  ``around`` has hubs ``a``, sets ``b`` and their ``part``.

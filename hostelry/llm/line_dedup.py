@@ -44,15 +44,16 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFrame
     rows: a text of repeats becomes empty, NULL stays NULL.  ``n_chars``, if
     there, counts the new text.  Other columns are kept as they are.
     """
-    gone = repeated_lines(documents, least_words).withColumnsRenamed({"doc_id": "_doc", "places": "_places"})
-    lines = F.split("text", "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_places")
-    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(
+    gone = repeated_lines(documents, least_words)
+    lines, places = F.split(documents["text"], "\n"), gone["places"]
+    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    text = F.when(places.isNull(), documents["text"]).otherwise(
         F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "\n"))
-    out = documents.join(gone, documents["doc_id"] == gone["_doc"], "left").withColumn("text", text)
+    new = {"text": text}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+        new["n_chars"] = F.length(text).cast(documents.schema["n_chars"].dataType)
+    return (documents.join(gone, documents["doc_id"] == gone["doc_id"], "left")
+            .select(*(new.get(c, documents[c]).alias(c) for c in documents.columns)))
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 5) -> DataFrame:

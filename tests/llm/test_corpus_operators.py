@@ -80,7 +80,7 @@ def test_large_families_of_near_duplicates_match_all_pairs(spark, with_original)
         for place in rng.sample(range(60), changes):
             copy[place] = "new"
         texts += [" ".join(copy)] * with_original + [" ".join(copy[:-1] + [f"end{changes}"]), " ".join(["start", *copy])]
-    got = sorted(map(tuple, jaccard_components(_docs(spark, texts), 4, 85, family=2).collect()))
+    got = sorted(map(tuple, jaccard_components(_docs(spark, texts), 4, 85).collect()))
     assert got == _components(texts, 4, 85)
 
 
