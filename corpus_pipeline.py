@@ -44,9 +44,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that go into the mix, with their number of copies."""
+    """The documents that go into the mix, with their number of ``tokens`` and
+    ``copies``; columns of these names are replaced."""
     copies = mix_documents(docs).where("copies > 0").select("doc_id", "tokens", "copies")
-    return docs.join(copies, "doc_id")
+    return docs.drop("tokens", "copies").join(copies, "doc_id")
 
 
 STAGES = [
