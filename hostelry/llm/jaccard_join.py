@@ -14,10 +14,12 @@ one-element segments, so that no pair is lost and few keys are spent.
 Equal sets are one class and are indexed once per task.  The sets under a
 common key are first compared with one of them only, by the exact sizes of
 intersection and union.  Where the sets under a key are still in different
-components, all sets linked by such keys form a group.  They are compared with one
-set of the group and described by their differences from it, each set once: two
-similar sets of which one is far from that set have about half of these
-differences in common, so one of the rarer half is enough to find the pair.
+components, they are compared with each other if they are few: up to ``PAIRED``
+sets, that moves less data than what follows.  Otherwise all sets linked by such
+keys form a group.  They are compared with one set of the group and described by
+their differences from it, each set once: two similar sets of which one is far
+from that set have about half of these differences in common, so one of the
+rarer half is enough to find the pair.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from hostelry.functions.graph import edge_components, link_components
 from hostelry.llm.words import SPACED, mix, sequence_hashes, slices, split_words
 from hostelry.session import saved
 
+PAIRED = 20
 _KEY = np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(32)
 
@@ -64,9 +67,14 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80)
     split = (placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"),
                                        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
              .where("low < high").groupBy("n", "all").agg(F.min("key").alias("key")))
-    apart = saved(placed.join(split.select("key"), "key").join(sets.select("node", "size"), "node"), "apart")
-    around = saved(_around(apart, percent), "around")
-    rest = saved(around.where("a != b").select("a", "b").union(_sharing_differences(around, sets, percent)).distinct(), "pairs")
+    apart = saved(placed.join(split.select("key", "n"), "key").join(sets.select("node", "size"), "node"), "apart")
+    few = apart.where(F.col("n") <= PAIRED)
+    other = few.select("key", F.col("node").alias("b"), F.col("part").alias("other"))
+    pairs = (few.join(other, "key").where("part < other")
+             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")))
+    around = saved(_around(apart.where(F.col("n") > PAIRED), percent), "around")
+    rest = around.where("a != b").select("a", "b").union(_sharing_differences(around, sets, percent))
+    rest = saved(rest.union(pairs).distinct(), "pairs")
     final = edge_components(links.union(_linked(rest, sets, percent)))
 
     ends = classes.join(final, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
@@ -240,7 +248,10 @@ def _around(apart: DataFrame, percent: int) -> DataFrame:
     groups = link_components(sized.select(place, "key").distinct(), node="place", link="key")
     rows = sized.select(place, "node", "part").groupBy("place", "node", "part").agg(F.count(F.lit(1)).alias("met"))
     rows = saved(rows.join(groups, "place").groupBy("component", "node", "part").agg(F.sum("met").alias("met")), "groups")
-    centres = rows.groupBy("component").agg((-F.max(F.struct("met", (-F.col("node")).alias("node")))["node"]).alias("a"))
+    # Counted over all groups, so that those that hold the same sets choose the same one.
+    met = rows.groupBy("node").agg(F.sum("met").alias("all"))
+    centres = rows.select("component", "node").join(met, "node").groupBy("component").agg(
+        (-F.max(F.struct("all", (-F.col("node")).alias("node")))["node"]).alias("a"))
     return rows.join(centres, "component").select("a", F.col("node").alias("b"), "part").distinct()
 
 

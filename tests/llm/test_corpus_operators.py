@@ -10,6 +10,7 @@ import pytest
 
 from hostelry.llm.chat_format import format_conversations, read_turns
 from hostelry.llm.decontamination import contamination
+from hostelry.llm import jaccard_join
 from hostelry.llm.jaccard_join import jaccard_components
 from hostelry.llm.labelled import labelled_sample
 from hostelry.llm.license_scan import NOTICES, scan_licenses
@@ -70,8 +71,10 @@ def test_near_duplicates_match_all_pairs(spark, words, percent):
 
 
 @pytest.mark.parametrize("with_original", [True, False])
-def test_large_families_of_near_duplicates_match_all_pairs(spark, with_original):
+@pytest.mark.parametrize("paired", [1, jaccard_join.PAIRED])
+def test_large_families_of_near_duplicates_match_all_pairs(spark, monkeypatch, with_original, paired):
     """Copies of one text with more and more words changed, some of them alike."""
+    monkeypatch.setattr(jaccard_join, "PAIRED", paired)
     rng = random.Random(5)
     original = _prose(rng, 60).split()
     texts = [" ".join(original)] * with_original
