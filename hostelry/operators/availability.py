@@ -7,17 +7,21 @@ request are the union of its nights' masks, so requests never meet single stays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.functions.exact import is_active
+from hostelry.functions.exact import is_active, ratio2
 from hostelry.functions.intervals import ordered
 from hostelry.functions.numbering import with_position
+from hostelry.functions.sqltext import ACTIVE, B, r2
 from hostelry.session import saved
 from hostelry.tables import Tables, unique_bookings
 
 ROOMS_PER_MASK = 32
 GROUP = ["hotel_id", "room_type_id"]
+EARLIEST, LATEST = dt.date(1000, 1, 1), dt.date(9999, 12, 30)
 
 
 def numbered_rooms(rooms: DataFrame) -> DataFrame:
@@ -33,14 +37,15 @@ def _nights(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(start, F.greatest(start, F.date_sub(end, 1))))
 
 
-def occupied_masks(stays: DataFrame, numbered: DataFrame, first: object, last: object) -> DataFrame:
+def occupied_masks(stays: DataFrame, numbered: DataFrame, first: dt.date = EARLIEST,
+                   last: dt.date = LATEST) -> DataFrame:
     """``(hotel_id, room_type_id, night, mask_no, taken)`` for the nights from
-    ``first`` to ``last`` on which any room is taken by an active stay.  A
-    stay whose dates are swapped counts as if they weren't, and one without
-    nights takes its day."""
+    ``first`` to ``last`` on which a stay takes any room.  A stay whose dates are
+    swapped counts as if they weren't, and one without nights takes its day."""
     start, end = ordered("check_in_date", "check_out_date")
-    near = stays.where((start <= F.lit(last)) & (F.greatest(end, F.date_add(start, 1)) > F.lit(first)))
-    nights = near.select("room_id", _nights(F.greatest(start, F.lit(first)), F.least(end, F.date_add(F.lit(last), 1))).alias("night"))
+    stop = F.greatest(end, F.date_add(start, 1))
+    near = stays.where((start <= F.lit(last)) & (stop > F.lit(first)))
+    nights = near.select("room_id", _nights(F.greatest(start, F.lit(first)), F.when(stop > F.lit(last), F.date_add(F.lit(last), 1)).otherwise(stop)).alias("night"))
     return (nights.join(numbered, "room_id").groupBy(*GROUP, "night", "mask_no")
             .agg(F.bit_or(_bit(F.col("bit"))).alias("taken")))
 
@@ -58,6 +63,8 @@ def suggest_free_rooms(t: Tables, requests: DataFrame) -> DataFrame:
     asked = (requests.where("check_out_date > check_in_date").select("seq", "room_id", "check_in_date", "check_out_date")
              .join(numbered, "room_id"))
     first, last = asked.agg(F.min("check_in_date"), F.date_sub(F.max("check_out_date"), 1)).first()
+    if first is None:  # nobody asked: no night matters
+        first = last = EARLIEST
     stays = unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date", where=is_active())
     taken = occupied_masks(stays, numbered, first, last)
 
@@ -79,3 +86,32 @@ def suggest_free_rooms(t: Tables, requests: DataFrame) -> DataFrame:
     clashing = asked.join(masks.select(*period, "mask_no", "taken"), [*period, "mask_no"]).where(
         F.col("taken").bitwiseAND(_bit(F.col("bit"))) != 0)
     return clashing.join(offers, period).select("seq", "room_id", "free_rooms", "suggested_room_id")
+
+
+# ---------------------------------------------------------------------------
+def occupancy_by_room_type(t: Tables) -> DataFrame:
+    """Occupied rooms per hotel, room type and night, their share of all rooms
+    of that kind, and whether those are sold out."""
+    numbered = saved(numbered_rooms(t.rooms), "rooms")
+    stays = unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date",
+                            where=is_active() & (F.col("check_out_date") > F.col("check_in_date")))
+    kinds = (numbered.select(*GROUP, "of_type").distinct()
+             .join(t.room_types.select("room_type_id", "type_name"), "room_type_id", "left"))
+    taken = occupied_masks(stays, numbered).groupBy(*GROUP, "night").agg(F.sum(F.bit_count("taken")).alias("occupied_rooms"))
+    return taken.join(kinds, GROUP).select(
+        *GROUP, "night", "type_name", "occupied_rooms", F.col("of_type").alias("rooms_of_type"),
+        ratio2(F.col("occupied_rooms") * 100, F.col("of_type")).alias("occupancy_pct"),
+        (F.col("occupied_rooms") == F.col("of_type")).alias("sold_out"))
+
+
+OCCUPANCY_BY_ROOM_TYPE_SQL = f"""
+WITH n AS (SELECT DISTINCT b.room_id, CAST(b.check_in_date + CAST(i AS INTEGER) AS DATE) AS night
+           FROM {B} b, generate_series(0, b.check_out_date - b.check_in_date - 1) g(i)
+           WHERE {ACTIVE} AND b.check_out_date > b.check_in_date),
+o AS (SELECT r.hotel_id, r.room_type_id, n.night, COUNT(*)::BIGINT AS occupied_rooms
+      FROM n JOIN rooms r ON r.room_id = n.room_id GROUP BY ALL),
+k AS (SELECT hotel_id, room_type_id, COUNT(*)::BIGINT AS rooms_of_type FROM rooms GROUP BY ALL)
+SELECT o.hotel_id, o.room_type_id, o.night, t.type_name, o.occupied_rooms, k.rooms_of_type,
+       {r2('100 * o.occupied_rooms', 'k.rooms_of_type')} AS occupancy_pct, o.occupied_rooms = k.rooms_of_type AS sold_out
+FROM o JOIN k USING (hotel_id, room_type_id) LEFT JOIN room_types t ON t.room_type_id = o.room_type_id
+"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import analytics, derive, identity, models, quality, reports
+from hostelry.operators import analytics, availability, derive, identity, models, quality, reports, revenue, simulation
+from hostelry.session import fresh_location, saved
+from hostelry.sources.snapshot import publish_tables
 from hostelry.tables import read_feed, read_tables
 
 
@@ -176,3 +178,25 @@ guest_segments = _tables_job(models.guest_segments, "Spend and stay-pattern segm
 def check_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Text values longer than their declared column length."""
     return quality.check_text_lengths(read_tables(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+earned_revenue_by_month = _tables_job(revenue.earned_revenue_by_month, "Revenue by the month of the nights that earned it.")
+occupancy_by_room_type = _tables_job(availability.occupancy_by_room_type, "Occupied rooms per hotel, type and night.")
+
+
+def rate_parity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays paid 15 percent over or under their quote, per hotel and month; each
+    of them is written with its amounts."""
+    judged = saved(revenue.stays_off_quote(read_tables(spark, folder), 15), "judged")
+    judged.where("off").drop("off").write.parquet(fresh_location(spark, "off_quote"))
+    return revenue.rate_parity(judged)
+
+
+def simulate_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Five simulated years of stays for the stored hotels, rooms and guests,
+    also published as tables."""
+    t = read_tables(spark, folder)
+    simulated = saved(simulation.simulate_bookings(t, 42), "simulated")
+    publish_tables(spark, simulation.simulated_tables(t, simulated, 42), fresh_location(spark, "simulation"))
+    return simulated

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hostelry.operators import analytics, derive, quality
+from hostelry.operators import analytics, availability, derive, quality, revenue
 from hostelry.plans import jobs
 
 from table_rows import duck, rows
@@ -23,6 +23,8 @@ CASES = (
         "payment_reconciliation", "double_booking_audit", "rating_distribution", "cancellation_by_lead_time",
         "signup_cohort_retention", "guest_return_gaps", "seasonal_revenue", "pending_payment_aging",
         "revenue_rollup", "rating_trend", "payment_method_mix")]
+    + [("earned_revenue_by_month", revenue.EARNED_REVENUE_BY_MONTH_SQL), ("rate_parity_audit", revenue.RATE_PARITY_AUDIT_SQL),
+       ("occupancy_by_room_type", availability.OCCUPANCY_BY_ROOM_TYPE_SQL)]
 )
 
 
