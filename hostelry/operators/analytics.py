@@ -18,7 +18,7 @@ from hostelry.functions.exact import TOTAL, cents, is_active, month_start, night
 from hostelry.functions.intervals import overlap_pairs
 from hostelry.functions.sequence import next_in_group
 from hostelry.functions.sqltext import ACTIVE, B, P, cents as sql_cents, r2
-from hostelry.operators.derive import expand_children, season_segments
+from hostelry.operators.derive import expand_children, season_segments, typed_rooms
 from hostelry.tables import Tables, unique_bookings, unique_payments
 
 
@@ -345,14 +345,12 @@ FROM s WHERE next_booking_id IS NOT NULL
 # ---------------------------------------------------------------------------
 def seasonal_revenue(t: Tables) -> DataFrame:
     """Stays and paid revenue per room type name and the season of check-in."""
-    stays = (unique_bookings(t.bookings, "room_id", "check_in_date")
-             .join(t.rooms.select("room_id", "room_type_id"), "room_id")
-             .join(t.room_types.select("room_type_id", "type_name"), "room_type_id"))
-    segs = season_segments(t.seasonal_pricing).select(
-        F.col("room_type_id").alias("_seg_type"), "seg_start", "seg_end", "season_name")
+    stays = unique_bookings(t.bookings, "room_id", "check_in_date").join(typed_rooms(t), "room_id")
+    segs = season_segments(t.seasonal_pricing).join(t.rooms.select("room_id", "room_type_id"), "room_type_id").select(
+        F.col("room_id").alias("_seg_room"), "seg_start", "seg_end", "season_name")
     # Season segments of a type are disjoint, so a stay matches at most one;
     # the left join keeps stays outside every season.
-    in_seg = ((F.col("_seg_type") == F.col("room_type_id")) & (F.col("seg_start") <= F.col("check_in_date"))
+    in_seg = ((F.col("_seg_room") == F.col("room_id")) & (F.col("seg_start") <= F.col("check_in_date"))
               & (F.col("check_in_date") < F.col("seg_end")))
     labelled = (stays.join(segs, in_seg, "left")
                 .withColumn("season_name", F.coalesce(F.col("season_name"), F.lit("none"))))

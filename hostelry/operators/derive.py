@@ -80,10 +80,17 @@ FROM s
 
 
 # ---------------------------------------------------------------------------
+def typed_rooms(t: Tables) -> DataFrame:
+    """``(room_id, room_type_id, type_name, base_price)`` of rooms with a known
+    type.  Stays join it on their room, so that those of a common type are
+    never gathered by that type."""
+    return t.rooms.select("room_id", "room_type_id").join(
+        t.room_types.select("room_type_id", "type_name", "base_price"), "room_type_id")
+
+
 def _stays_with_type(t: Tables, where: Column | None = None) -> DataFrame:
     return (unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date", where=where)
-            .join(t.rooms.select("room_id", "room_type_id"), "room_id")
-            .join(t.room_types.select("room_type_id", "type_name", "base_price"), "room_type_id"))
+            .join(typed_rooms(t), "room_id"))
 
 
 def price_stays(t: Tables, factor: int | float | str | Decimal = 1) -> DataFrame:
@@ -131,8 +138,9 @@ def price_stays_by_season(t: Tables) -> DataFrame:
     """Quote each stay night by night: base price x the multiplier of the
     season governing the night (1.00 when none or NULL), rounded per night."""
     stays = _stays_with_type(t, where=F.col("check_out_date") > F.col("check_in_date"))
-    segs = season_segments(t.seasonal_pricing)
-    overlaps = ((stays["room_type_id"] == segs["room_type_id"])
+    segs = season_segments(t.seasonal_pricing).join(
+        t.rooms.select("room_type_id", F.col("room_id").alias("_seg_room")), "room_type_id").drop("room_type_id")
+    overlaps = ((stays["room_id"] == segs["_seg_room"])
                 & (segs["seg_start"] < stays["check_out_date"]) & (segs["seg_end"] > stays["check_in_date"]))
     # A left join keeps stays that touch no season segment, in one pass.
     priced = stays.join(segs, overlaps, "left")

@@ -53,3 +53,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     pay = _scan(jobs.revenue_by_hotel(spark, sf001), "payments")
     assert "EqualTo(payment_status,paid)" in pay["PushedFilters"]
     assert pay["ReadSchema"] == "struct<payment_id:bigint,booking_id:bigint,amount:decimal(10,2),payment_status:string>"
+
+
+@pytest.mark.parametrize("name", ["price_stays", "price_stays_by_season", "seasonal_premium", "seasonal_revenue"])
+def test_stays_are_never_gathered_by_room_type(spark, sf001, name):
+    """With broadcasts off, only rooms and seasons are shuffled by room type."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().sparkPlan()
+        joins = [plan.apply(i) for i in range(200) if plan.apply(i) is not None]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_type = [j.toString() for j in joins if "Join" in j.nodeName() and "[room_type_id" in j.simpleString(500)]
+    assert by_type and not any("/bookings.parquet" in tree for tree in by_type)
