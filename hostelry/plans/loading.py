@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hostelry.functions.parse import is_blank, parse_date, parse_int
 from hostelry.operators import quality, reports
 from hostelry.operators.admission import admit_rows
+from hostelry.operators.cleaning import repair_listed_values
 from hostelry.operators.identity import guest_summary, merge_guests
 from hostelry.schemas import BOOKING_STATUSES, FEED_FIELDS, TABLE_ORDER, TABLES
 from hostelry.session import fresh_location
@@ -101,6 +102,44 @@ def merge_guest_records(spark: SparkSession, folder: str) -> DataFrame:
     return merge_guest_tables(spark, read_tables(spark, folder), fresh_location(spark, "merged_guests"))
 
 
+def clean_and_publish(spark: SparkSession, t: Tables, target: str) -> DataFrame:
+    """Repair listed values, merge guests by email, leave out what the declared
+    constraints refuse, and publish the rest as one snapshot under ``target``.
+    ``<target>/repairs`` has every repaired value and the snapshot's quarantine
+    every refused row.  Per table the rows read, repaired, merged, rejected and written."""
+    repaired, repairs = repair_listed_values(t)
+    repairs = _written(repairs, f"{target.rstrip('/')}/repairs/{new_snapshot_id()}")
+    merged, merges = merge_guests(repaired)
+    _, refused = load_valid_tables(spark, merged, target)
+    valid = open_tables(spark, target)
+
+    def tally(rows: DataFrame, measure: str) -> DataFrame:
+        return rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).select("table_name", F.lit(measure).alias("measure"), "n")
+
+    def named(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name).alias("table_name"))
+
+    read = [tally(named(name, df.distinct()), "rows_read") for name, df in t.items()]
+    written = [tally(named(name, df), "rows_written") for name, df in valid.items()]
+    gone = named("guests", merges.where("guest_id != merged_into"))
+    counts = reduce(DataFrame.unionByName, [*read, *written, tally(repairs.select("table_name", "row_key").distinct(), "rows_repaired"),
+                                            tally(gone, "rows_merged"), tally(refused, "rows_rejected")])
+    measures = ["rows_read", "rows_repaired", "rows_merged", "rows_rejected", "rows_written"]
+    tables = spark.range(1).select(F.explode(F.array(*map(F.lit, TABLE_ORDER))).alias("table_name"))
+    return tables.join(counts, "table_name", "left").groupBy("table_name").agg(
+        *(F.coalesce(F.sum(F.when(F.col("measure") == m, F.col("n"))), F.lit(0)).cast("long").alias(m) for m in measures))
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the nine tables as the declared schema wants them; what became of their rows."""
+    return clean_and_publish(spark, read_tables(spark, folder), fresh_location(spark, "clean_tables"))
+
+
 # ---------------------------------------------------------------------------
 def save_tables(spark: SparkSession, t: Tables, target: str, snapshot_id: str | None = None) -> str:
     """Write the nine tables under their declared schemas, parents first, as
