@@ -1,6 +1,6 @@
-"""Free rooms by hotel, room type and night, from bit masks.
+"""Free rooms by hotel, room type and night.
 
-The rooms of a hotel and type are numbered, and each night has one bit for each
+For requests, the rooms of a hotel and type are numbered, and each night has one bit for each
 room, set when a stay occupies it.  The rooms taken on any night of a
 request are the union of its nights' masks, so requests never meet single stays.
 """
@@ -8,14 +8,16 @@ request are the union of its nights' masks, so requests never meet single stays.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.functions.exact import is_active, ratio2
+from hostelry.functions.exact import is_active, ratio2, round_money
 from hostelry.functions.intervals import ordered
 from hostelry.functions.numbering import with_position
 from hostelry.functions.sqltext import ACTIVE, B, r2
+from hostelry.operators.derive import season_segments
 from hostelry.session import saved
 from hostelry.tables import Tables, unique_bookings
 
@@ -115,3 +117,47 @@ SELECT o.hotel_id, o.room_type_id, o.night, t.type_name, o.occupied_rooms, k.roo
        {r2('100 * o.occupied_rooms', 'k.rooms_of_type')} AS occupancy_pct, o.occupied_rooms = k.rooms_of_type AS sold_out
 FROM o JOIN k USING (hotel_id, room_type_id) LEFT JOIN room_types t ON t.room_type_id = o.room_type_id
 """
+
+
+# ---------------------------------------------------------------------------
+def rates_and_availability(t: Tables, first_night: str = "2026-04-01", nights: int = 90) -> DataFrame:
+    """Rooms, free rooms and the price of every room type on each of ``nights``
+    nights.  A night costs the base price times the multiplier of its season, as
+    in ``price_stays_by_season``."""
+    first = dt.date.fromisoformat(first_night)
+    last = first + dt.timedelta(nights - 1)
+    stays = unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date",
+                            where=is_active() & (F.col("check_out_date") > F.col("check_in_date"))
+                            & (F.col("check_in_date") <= F.lit(last)) & (F.col("check_out_date") > F.lit(first)))
+    held = F.sequence(F.greatest("check_in_date", F.lit(first)), F.least(F.date_sub("check_out_date", 1), F.lit(last)))
+    taken = (stays.select("room_id", F.explode(held).alias("night")).distinct()
+             .join(t.rooms.select("room_id", "room_type_id"), "room_id")
+             .groupBy("room_type_id", "night").agg(F.count(F.lit(1)).alias("_taken")))
+    rooms = t.rooms.groupBy("room_type_id").agg(F.count(F.lit(1)).alias("_rooms"))
+    seasons = season_segments(t.seasonal_pricing).where((F.col("seg_start") <= F.lit(last)) & (F.col("seg_end") > F.lit(first)))
+    seasons = seasons.select("room_type_id", "price_multiplier", F.explode(F.sequence(
+        F.greatest("seg_start", F.lit(first)), F.least(F.date_sub("seg_end", 1), F.lit(last)))).alias("night"))
+    night = ["room_type_id", "night"]
+    calendar = t.room_types.join(rooms, "room_type_id", "left").select(
+        "room_type_id", "hotel_id", "base_price", F.coalesce("_rooms", F.lit(0)).cast("long").alias("rooms"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("night"))
+    return calendar.join(taken, night, "left").join(seasons, night, "left").select(
+        *night, "hotel_id", "rooms", (F.col("rooms") - F.coalesce("_taken", F.lit(0))).alias("free_rooms"),
+        round_money(F.col("base_price") * F.coalesce("price_multiplier", F.lit(Decimal("1.00")))).alias("price"))
+
+
+RATES_AND_AVAILABILITY_SQL = f"""
+WITH n AS (SELECT CAST(DATE '2026-04-01' + CAST(i AS INTEGER) AS DATE) AS night FROM range(90) r(i)),
+o AS (SELECT r.room_type_id, n.night, COUNT(DISTINCT b.room_id) AS taken
+      FROM {B} b JOIN n ON b.check_in_date <= n.night AND n.night < b.check_out_date JOIN rooms r ON r.room_id = b.room_id
+      WHERE {ACTIVE} GROUP BY ALL),
+k AS (SELECT room_type_id, COUNT(*) AS rooms FROM rooms GROUP BY room_type_id),
+s AS (SELECT p.room_type_id, n.night, arg_min(coalesce(p.price_multiplier, 1), p.pricing_id) AS multiplier
+      FROM seasonal_pricing p JOIN n ON n.night BETWEEN p.start_date AND p.end_date GROUP BY ALL)
+SELECT t.room_type_id, n.night, t.hotel_id, coalesce(k.rooms, 0)::BIGINT AS rooms,
+       (coalesce(k.rooms, 0) - coalesce(o.taken, 0))::BIGINT AS free_rooms,
+       CAST(round(t.base_price * coalesce(s.multiplier, CAST(1 AS DECIMAL(4,2))), 2) AS DECIMAL(20,2)) AS price
+FROM room_types t CROSS JOIN n LEFT JOIN k ON k.room_type_id = t.room_type_id
+LEFT JOIN o ON o.room_type_id = t.room_type_id AND o.night = n.night
+LEFT JOIN s ON s.room_type_id = t.room_type_id AND s.night = n.night
+"""

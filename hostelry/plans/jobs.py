@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import analytics, availability, derive, identity, models, quality, reports, revenue, simulation
+from hostelry.operators import (analytics, anonymous, availability, derive, guests_and_demand, identity, models, quality, reports,
+                                revenue, simulation)
 from hostelry.session import fresh_location, saved
-from hostelry.sources.snapshot import publish_tables
+from hostelry.sources.csv import write_csv
+from hostelry.sources.snapshot import publish_tables, write_snapshot
 from hostelry.tables import read_feed, read_tables
 
 
@@ -200,3 +202,25 @@ def simulate_bookings(spark: SparkSession, folder: str) -> DataFrame:
     simulated = saved(simulation.simulate_bookings(t, 42), "simulated")
     publish_tables(spark, simulation.simulated_tables(t, simulated, 42), fresh_location(spark, "simulation"))
     return simulated
+
+
+# ---------------------------------------------------------------------------
+booking_pace = _tables_job(guests_and_demand.booking_pace, "Nights booked for the coming months against a year earlier.")
+similar_hotels = _tables_job(guests_and_demand.similar_hotels, "The hotels that share most guests with each hotel.")
+complaint_words = _tables_job(guests_and_demand.complaint_words, "The words that mark comments of low ratings, per hotel.")
+
+
+def rates_and_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Free rooms and price of every room type for the next 90 nights, also
+    written as CSV for booking partners."""
+    calendar = saved(availability.rates_and_availability(read_tables(spark, folder)), "calendar")
+    write_csv(calendar, fresh_location(spark, "rates_and_availability"))
+    return calendar
+
+
+def share_anonymous_tables(spark: SparkSession, folder: str, secret: str = "demo", k: int = 10) -> DataFrame:
+    """Guests, bookings, payments and reviews written without what tells who the
+    guests are; the guests as written.  Choose a ``secret`` of your own to share them."""
+    copies = anonymous.anonymous_tables(read_tables(spark, folder), secret, k)
+    at = write_snapshot(spark, fresh_location(spark, "anonymous"), list(copies.items()))
+    return spark.read.schema(copies["guests"].schema).parquet(f"{at}/guests")

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostelry.functions.parse import is_blank, parse_date, parse_int
-from hostelry.operators import quality, reports
+from hostelry.operators import partner_lines, quality, reports
 from hostelry.operators.admission import admit_rows
 from hostelry.operators.cleaning import repair_listed_values
 from hostelry.operators.identity import guest_summary, merge_guests
 from hostelry.schemas import BOOKING_STATUSES, FEED_FIELDS, TABLE_ORDER, TABLES
-from hostelry.session import fresh_location
+from hostelry.session import fresh_location, saved
 from hostelry.sources.csv import load_csv, read_csv, write_csv
 from hostelry.sources.snapshot import new_snapshot_id, open_tables, publish_tables, write_snapshot
 from hostelry.tables import Tables, conform, read_feed, read_tables
@@ -231,6 +231,29 @@ def import_booking_feed(spark: SparkSession, folder: str) -> DataFrame:
     return import_feed(spark, read_feed(spark, folder), fresh_location(spark, "import_feed"))
 
 
+# ---------------------------------------------------------------------------
+def book_feed(spark: SparkSession, t: Tables, feed: DataFrame, target: str) -> DataFrame:
+    """Book the lines of ``feed`` that can be and publish the tables as one
+    snapshot under ``target``; ``<snapshot>/quarantine`` has every refused line
+    whole, with its outcome.  ``(line_id, booking_id, outcome)`` of all lines."""
+    at = f"{target.rstrip('/')}/{(sid := new_snapshot_id())}"
+    typed = saved(type_feed(feed), "typed")
+    kept = kept_lines(typed)
+    invalid = typed.where("reason IS NOT NULL").select(
+        "line_id", F.lit(None).cast("long").alias("booking_id"), F.lit(partner_lines.INVALID).alias("outcome"))
+    outcomes = _written(partner_lines.judge_lines(t, kept).unionByName(invalid), f"{at}/outcomes")
+    booked = F.col("outcome") == partner_lines.BOOKED
+    feed.join(outcomes.where(~booked).select("line_id", "outcome"), "line_id").write.parquet(f"{at}/quarantine")
+    lines = kept.join(outcomes.where(booked).select("line_id"), "line_id", "left_semi")
+    publish_tables(spark, partner_lines.book_lines(t, lines), target, sid)
+    return outcomes
+
+
+def book_partner_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Book the stored partner feed; what became of each line."""
+    return book_feed(spark, read_tables(spark, folder), read_feed(spark, folder), fresh_location(spark, "partner_feed"))
+
+
 # ---------------------------------------------------------------------------
 def export_reports(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     """Write each of the 22 reports as CSV with a header into its own new

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hostelry.operators import analytics, availability, derive, quality, revenue
+from hostelry.operators import analytics, anonymous, availability, derive, guests_and_demand, quality, revenue
 from hostelry.plans import jobs
 
 from table_rows import duck, rows
@@ -24,7 +24,10 @@ CASES = (
         "signup_cohort_retention", "guest_return_gaps", "seasonal_revenue", "pending_payment_aging",
         "revenue_rollup", "rating_trend", "payment_method_mix")]
     + [("earned_revenue_by_month", revenue.EARNED_REVENUE_BY_MONTH_SQL), ("rate_parity_audit", revenue.RATE_PARITY_AUDIT_SQL),
-       ("occupancy_by_room_type", availability.OCCUPANCY_BY_ROOM_TYPE_SQL)]
+       ("occupancy_by_room_type", availability.OCCUPANCY_BY_ROOM_TYPE_SQL),
+       ("rates_and_availability", availability.RATES_AND_AVAILABILITY_SQL),
+       ("share_anonymous_tables", anonymous.SHARE_ANONYMOUS_TABLES_SQL)]
+    + [(n, getattr(guests_and_demand, n.upper() + "_SQL")) for n in ("booking_pace", "similar_hotels", "complaint_words")]
 )
 
 
