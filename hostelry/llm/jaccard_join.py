@@ -281,10 +281,10 @@ def _sharing_differences(around: DataFrame, sets: DataFrame, percent: int) -> Da
 
     rows = saved(_with_sets(around, sets, "part").mapInArrow(
         differences, "a long, b long, part long, element long, enough long, far boolean, d long, size long"), "differences")
-    # Only elements that a far set and any other set have can be common to a pair.
+    # Only elements that a far set and a set of another part have can be common to a pair.
     # The others come first in the order, so counting from its end needs none of them.
-    common = (rows.groupBy("a", "element").agg(F.count_if("far").alias("n"), F.count(F.lit(1)).alias("sets"))
-              .where("n > 0 AND sets > 1").select("a", "element", "n"))
+    common = (rows.groupBy("a", "element").agg(F.count_if("far").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+              .where("n > 0 AND low < high").select("a", "element", "n"))
     commonest = Window.partitionBy("a", "b").orderBy(F.desc("n"), F.desc("element"))
     ranked = saved(rows.join(common, ["a", "element"]).withColumn("left", F.row_number().over(commonest) - 1), "ranked")
     telling = ranked.where("left >= d - enough").select("a", "element", "b", "part", "left", "d", "size")
