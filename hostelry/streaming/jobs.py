@@ -44,6 +44,14 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def stored_files(folder: str, name: str) -> str:
+    """The stored table ``name`` as the source of a stream, whether it is one file
+    or a folder of files.  Such files have no order among them, so a job reads
+    them in one batch (``files_per_batch=None``)."""
+    # A stream takes a single file only where its path is a pattern, hence the braces.
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _until_done(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -197,7 +205,7 @@ def result_paid_revenue(spark: SparkSession, out: str) -> DataFrame:
 def stream_paid_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running paid revenue per hotel from the stored payments, read as a stream."""
     ck, out = fresh_location(spark, "revenue-ck"), fresh_location(spark, "revenue-out")
-    run_paid_revenue(spark, folder, read_tables(spark, folder), ck, out, file_glob="payments.parquet")
+    run_paid_revenue(spark, stored_files(folder, "payments"), read_tables(spark, folder), ck, out, files_per_batch=None)
     return result_paid_revenue(spark, out)
 
 
@@ -228,7 +236,8 @@ def run_request_conflicts(spark: SparkSession, source: str, t: Tables, checkpoin
 def stream_request_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored clashes of the stored request log, read as a stream."""
     ck, out = fresh_location(spark, "conflicts-ck"), fresh_location(spark, "conflicts-out")
-    run_request_conflicts(spark, folder, read_tables(spark, folder), ck, out, file_glob="booking_requests.parquet")
+    run_request_conflicts(spark, stored_files(folder, "booking_requests"), read_tables(spark, folder), ck, out,
+                          files_per_batch=None)
     return _read_batches(spark, out, "flags", CONFLICT_SCHEMA)
 
 
@@ -274,8 +283,8 @@ def current_rooms(spark: SparkSession, t: Tables, out: str) -> DataFrame:
 def stream_book_rooms(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of the stored request log judged as a stream."""
     ck, out = fresh_location(spark, "book-ck"), fresh_location(spark, "book-out")
-    run_book_rooms(spark, folder, read_tables(spark, folder), ck, out, "2026-03-31",
-                   file_glob="booking_requests.parquet")
+    run_book_rooms(spark, stored_files(folder, "booking_requests"), read_tables(spark, folder), ck, out, "2026-03-31",
+                   files_per_batch=None)
     return _read_batches(spark, out, "outcomes", OUTCOME_SCHEMA)
 
 
@@ -310,7 +319,8 @@ def run_cancel_bookings(spark: SparkSession, source: str, t: Tables, checkpoint:
 def stream_cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """State of the bookings cancelled by the stored log, read as a stream."""
     ck, out = fresh_location(spark, "cancel-ck"), fresh_location(spark, "cancel-out")
-    run_cancel_bookings(spark, folder, read_tables(spark, folder), ck, out, file_glob="cancellations.parquet")
+    run_cancel_bookings(spark, stored_files(folder, "cancellations"), read_tables(spark, folder), ck, out,
+                        files_per_batch=None)
     return _read_batches(spark, out, "state", STATE_SCHEMA)
 
 

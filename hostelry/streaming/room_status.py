@@ -151,8 +151,9 @@ def run_room_status(spark: SparkSession, source: str, t: Tables, checkpoint: str
     ``t`` is the state before the log began, the same at every start."""
     if START not in _committed_batches(spark, out):
         _begin(spark, t, out, rows_per_bucket)
-    asked = read_stream(spark, source, BOOKING_REQUESTS, requests).withColumn("kind", F.lit("request"))
-    ended = read_stream(spark, source, CANCELLATIONS, cancellations).select("seq", "booking_id", F.lit("cancellation").alias("kind"))
+    # Braces make a plain name a pattern; what it names may be a file or a folder of files.
+    asked = read_stream(spark, f"{source}/{{{requests}}}", BOOKING_REQUESTS).withColumn("kind", F.lit("request"))
+    ended = read_stream(spark, f"{source}/{{{cancellations}}}", CANCELLATIONS).select("seq", "booking_id", F.lit("cancellation").alias("kind"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _apply(t, _open(spark, out, batch_id - 1), saved(batch, "entries"), batch_id)

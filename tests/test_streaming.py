@@ -8,10 +8,12 @@ import tempfile
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from hostelry.operators import reservations as rv
 from hostelry.streaming import jobs as sj
+from hostelry.streaming.room_status import stream_room_status
 from hostelry.tables import read_cancellations, read_requests, read_tables
 
 
@@ -164,3 +166,22 @@ def test_stream_book_rooms_with_compaction_matches_batch(spark, odd, monkeypatch
                   .select("seq", "booking_id", "accepted").collect())
     want = Counter(tuple(r) for r in rv.judge_requests(t, reqs).select("seq", "booking_id", "accepted").collect())
     assert got == want
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, odd):
+    """The tables of ``odd``, each a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, _ in read_tables(spark, odd).items():
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name in ("booking_requests", "cancellations"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [sj.stream_paid_revenue, sj.stream_request_conflicts,
+                                 sj.stream_book_rooms, sj.stream_cancel_bookings, stream_room_status])
+def test_stream_reads_tables_of_several_files(spark, odd, in_parts, job):
+    want = Counter(tuple(r) for r in job(spark, odd).collect())
+    assert want
+    assert Counter(tuple(r) for r in job(spark, in_parts).collect()) == want
