@@ -164,7 +164,7 @@ def _utc_wall_clock(instant):
 def stream_request_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request counts from the stored request log, read as a stream."""
     ck, out = fresh_location(spark, "volume-ck"), fresh_location(spark, "volume-out")
-    run_request_volume(spark, folder, ck, out, file_glob="booking_requests.parquet")
+    run_request_volume(spark, stored_files(folder, "booking_requests"), ck, out, files_per_batch=None)
     return result_request_volume(spark, ck, out)
 
 

@@ -179,7 +179,7 @@ def in_parts(spark, odd):
     return folder
 
 
-@pytest.mark.parametrize("job", [sj.stream_paid_revenue, sj.stream_request_conflicts,
+@pytest.mark.parametrize("job", [sj.stream_paid_revenue, sj.stream_request_volume, sj.stream_request_conflicts,
                                  sj.stream_book_rooms, sj.stream_cancel_bookings, stream_room_status])
 def test_stream_reads_tables_of_several_files(spark, odd, in_parts, job):
     want = Counter(tuple(r) for r in job(spark, odd).collect())
