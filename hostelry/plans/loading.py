@@ -285,14 +285,13 @@ def csv_round_trip(spark: SparkSession, t: Tables, target: str) -> DataFrame:
         path = f"{target.rstrip('/')}/{name}"
         write_csv(df, path)
         back = load_csv(spark, path, name)
-        differ = df.exceptAll(back).unionByName(back.exceptAll(df))
-
-        def tag(frame: DataFrame, w: int, r: int, d: int) -> DataFrame:
-            return frame.select(F.lit(w).alias("w"), F.lit(r).alias("r"), F.lit(d).alias("d"))
-        tagged = tag(df, 1, 0, 0).unionByName(tag(back, 0, 1, 0)).unionByName(tag(differ, 0, 0, 1))
-        frames.append(tagged.groupBy().agg(
+        # Counted per distinct row on both sides at once, so that each row is shuffled once.
+        both = (df.select("*", F.lit(1).alias("_written"), F.lit(0).alias("_read"))
+                .unionByName(back.select("*", F.lit(0).alias("_written"), F.lit(1).alias("_read"))))
+        copies = both.groupBy(*df.columns).agg(F.sum("_written").alias("w"), F.sum("_read").alias("r"))
+        frames.append(copies.groupBy().agg(
             F.sum("w").cast("long").alias("rows_written"), F.sum("r").cast("long").alias("rows_read"),
-            (F.sum("d") == 0).alias("identical"))
+            (F.sum(F.abs(F.col("w") - F.col("r"))) == 0).alias("identical"))
             .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
