@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from hostelry.operators.differences import changed_rows
 from hostelry.plans.loading import csv_round_trip
 from hostelry.schemas import TABLES
 from builders import booking, tables
@@ -18,3 +19,16 @@ def test_csv_round_trip_shuffles_each_table_once(spark):
     out = csv_round_trip(spark, t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert _shuffles(out) == len(TABLES)
     assert tuple(out.where("table_name = 'bookings'").first()) == ("bookings", 3, 3, True)
+
+
+def test_changed_rows_shuffle_each_state_once(spark):
+    before = tables(spark, bookings=[booking(1), booking(1), booking(2)])
+    after = tables(spark, bookings=[booking(1), booking(2, party=2), booking(3)])
+    rows = changed_rows(before, after)["bookings"]
+    before_join = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(rows) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before_join)
+    assert sorted(tuple(r)[:3] for r in rows.collect()) == [(2, "changed", "num_guests"), (3, "added", None)]
