@@ -87,6 +87,35 @@ def test_large_families_of_near_duplicates_match_all_pairs(spark, monkeypatch, w
     assert got == _components(texts, 4, 85)
 
 
+def test_texts_that_share_only_a_passage_are_not_compared_whole(spark, monkeypatch):
+    """Half of each text is common to all: they meet under common keys, but none are similar."""
+    compared, save = [], jaccard_join.saved
+
+    def counted(rows, purpose):
+        out = save(rows, purpose)
+        if purpose in ("differences", "pairs"):
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard_join, "saved", counted)
+    rng = random.Random(3)
+    passage = _prose(rng, 60)
+    texts = [f"{passage} " + " ".join(f"w{i}x{k}" for k in range(50)) for i in range(40)]
+    assert all(doc == group for doc, _, group in jaccard_components(_docs(spark, texts), 4, 85).collect())
+    assert compared == [0, 0]
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(2)
+    for size, other in ((1, 1), (60, 70), (120, 135), (900, 1100), (3000, 3000)):
+        common = rng.integers(0, 2**63, size // 2 + 1).astype(np.uint64)
+        x, y = (np.union1d(common, rng.integers(0, 2**63, n).astype(np.uint64)) for n in (size, other))
+        a, b = jaccard_join.sketch(x), jaccard_join.sketch(y)
+        words = min(len(a), len(b))
+        differ = np.bitwise_count(jaccard_join.folded(a, words) ^ jaccard_join.folded(b, words)).sum()
+        assert 0 < differ <= len(np.setxor1d(x, y))
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(1)
     for _ in range(300):
