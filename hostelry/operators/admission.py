@@ -30,10 +30,10 @@ def admit_rows(t: Tables) -> tuple[Tables, dict[str, DataFrame]]:
     accepted: dict[str, DataFrame] = {}
     refused: dict[str, DataFrame] = {}
     for name in TABLE_ORDER:
-        rows = t.get(name).distinct().withColumn("_broken", breaks_a_rule(name))
+        rows = t.whole_rows(name).withColumn("_broken", breaks_a_rule(name))
         if name == "guests":
             rows = _with_first_holder(rows)
-        judged = saved(_with_cause(rows, name, accepted).select(*TABLES[name].names, CAUSE), f"judged-{name}")
+        judged = saved(_with_cause(rows, t.get(name), name, accepted).select(*TABLES[name].names, CAUSE), f"judged-{name}")
         accepted[name] = judged.where(F.col(CAUSE).isNull()).drop(CAUSE)
         refused[name] = judged.where(F.col(CAUSE).isNotNull())
     return Tables(**accepted), refused
@@ -42,17 +42,19 @@ def admit_rows(t: Tables) -> tuple[Tables, dict[str, DataFrame]]:
 def _with_first_holder(guests: DataFrame) -> DataFrame:
     """Guests, ``_broken`` also when a sound one with a smaller id has their email."""
     holders = (guests.where(~F.col("_broken") & F.col("email").isNotNull())
-               .groupBy("email").agg(F.min("guest_id").alias("_holder")))
+               .groupBy("email").agg(F.min("guest_id").alias("_holder"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
     later = F.coalesce(F.col("guest_id") > F.col("_holder"), F.lit(False))
-    return guests.join(holders, "email", "left").withColumn("_broken", F.col("_broken") | later)
+    return guests.join(saved(holders.drop("_n"), "holders"), "email", "left").withColumn("_broken", F.col("_broken") | later)
 
 
-def _with_cause(rows: DataFrame, name: str, accepted: dict[str, DataFrame]) -> DataFrame:
+def _with_cause(rows: DataFrame, table: DataFrame, name: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ``table`` with why they are refused.  Only references are compared
+    with all parents; the rows meet just those without one, which are few."""
     orphaned: list[Column] = [F.lit(False)]
     for child, column, parent in FOREIGN_KEYS:
         if child == name:
-            known = f"_{column}"
-            keys = accepted[parent].select(F.col(TABLES[parent].key).alias(column), F.lit(True).alias(known))
-            rows = rows.join(keys.distinct(), column, "left")
-            orphaned.append(F.col(known).isNull())
+            keys = accepted[parent].select(F.col(TABLES[parent].key).alias(column))
+            missing = saved(table.select(column).distinct().join(keys, column, "left_anti"), f"missing-{column}")
+            rows = rows.join(missing.withColumn(f"_{column}", F.lit(True)), column, "left")
+            orphaned.append(F.col(column).isNull() | F.col(f"_{column}").isNotNull())
     return rows.withColumn(CAUSE, F.when(F.col("_broken"), "rule").when(reduce(Column.__or__, orphaned), "parent"))

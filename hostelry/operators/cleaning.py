@@ -31,11 +31,11 @@ def repair_listed_values(t: Tables) -> tuple[Tables, DataFrame]:
     column_name, before, after)``."""
     changed, repairs = {}, []
     for name, lists in LISTED.items():
-        rows = t.get(name).distinct()
+        rows = t.whole_rows(name)
         changed[name] = rows.withColumns({c: _repaired(c, values) for c, values in lists.items()})
         for column, values in lists.items():
             after = _repaired(column, values)
             repairs.append(rows.where(after != F.col(column)).select(
                 F.lit(name).alias("table_name"), F.col(TABLES[name].key).alias("row_key"), F.lit(column).alias("column_name"),
                 F.col(column).alias("before"), after.alias("after")))
-    return t.replace(**changed), reduce(DataFrame.unionByName, repairs)
+    return t.replace(**changed).known_once(*t.once & changed.keys()), reduce(DataFrame.unionByName, repairs)

@@ -21,7 +21,7 @@ from hostelry.schemas import BOOKING_STATUSES, FEED_FIELDS, TABLE_ORDER, TABLES
 from hostelry.session import fresh_location, saved
 from hostelry.sources.csv import load_csv, read_csv, write_csv
 from hostelry.sources.snapshot import new_snapshot_id, open_tables, publish_tables, write_snapshot
-from hostelry.tables import Tables, conform, read_feed, read_tables
+from hostelry.tables import Tables, conform, read_feed, read_tables, without_repeats
 
 
 class ValidationError(RuntimeError):
@@ -107,6 +107,7 @@ def clean_and_publish(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     constraints refuse, and publish the rest as one snapshot under ``target``.
     ``<target>/repairs`` has every repaired value and the snapshot's quarantine
     every refused row.  Per table the rows read, repaired, merged, rejected and written."""
+    t = without_repeats(t, *TABLE_ORDER)
     repaired, repairs = repair_listed_values(t)
     repairs = _written(repairs, f"{target.rstrip('/')}/repairs/{new_snapshot_id()}")
     merged, merges = merge_guests(repaired)
@@ -119,7 +120,7 @@ def clean_and_publish(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     def named(name: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(name).alias("table_name"))
 
-    read = [tally(named(name, df.distinct()), "rows_read") for name, df in t.items()]
+    read = [tally(named(name, t.whole_rows(name)), "rows_read") for name in TABLE_ORDER]
     written = [tally(named(name, df), "rows_written") for name, df in valid.items()]
     gone = named("guests", merges.where("guest_id != merged_into"))
     counts = reduce(DataFrame.unionByName, [*read, *written, tally(repairs.select("table_name", "row_key").distinct(), "rows_repaired"),

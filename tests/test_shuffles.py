@@ -5,13 +5,18 @@ from __future__ import annotations
 import tempfile
 
 from hostelry.operators.differences import changed_rows
-from hostelry.plans.loading import csv_round_trip
+from hostelry.plans.loading import clean_and_publish, csv_round_trip
 from hostelry.schemas import TABLES
+from hostelry.tables import unique_bookings, without_repeats
 from builders import booking, tables
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _shuffles(df) -> int:
-    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    return _plan(df).count("Exchange hashpartitioning")
 
 
 def test_csv_round_trip_shuffles_each_table_once(spark):
@@ -32,3 +37,19 @@ def test_changed_rows_shuffle_each_state_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before_join)
     assert sorted(tuple(r)[:3] for r in rows.collect()) == [(2, "changed", "num_guests"), (3, "added", None)]
+
+
+def test_cleaning_looks_for_repeated_rows_once(spark):
+    t = tables(spark, bookings=[booking(1), booking(1), booking(2)])
+    out = clean_and_publish(spark, t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert "hashpartitioning(booking_id" not in _plan(out)
+    assert out.where("table_name = 'bookings'").first().rows_read == 2
+
+
+def test_only_copies_count_as_repeats(spark):
+    t = without_repeats(tables(spark, bookings=[booking(1), booking(1), booking(2)]), "bookings")
+    assert t.once == {"bookings"} and t.bookings.count() == 2
+    assert _shuffles(unique_bookings(t, "room_id")) == 0
+    differing = tables(spark, bookings=[booking(1), booking(1, party=2), booking(1, party=3)])
+    t = without_repeats(differing, "bookings")
+    assert not t.once and t.bookings.count() == 3 and unique_bookings(t, "room_id").count() == 1
