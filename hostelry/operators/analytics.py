@@ -32,7 +32,7 @@ def payments_per_booking(t: Tables) -> DataFrame:
     Payments are partitioned by booking id once; removing repeats, this
     aggregate and the next join to bookings reuse that partitioning.
     """
-    pay = unique_payments(t.payments, "amount", "payment_status")
+    pay = unique_payments(t, "amount", "payment_status")
     paid = F.col("payment_status") == "paid"
     refunded = F.col("payment_status") == "refunded"
     return pay.groupBy("booking_id").agg(
@@ -50,7 +50,7 @@ def _rooms_per_hotel(t: Tables) -> DataFrame:
 def adr_revpar_by_month(t: Tables) -> DataFrame:
     """Average paid rate per room-night and paid revenue per available
     room-night, per hotel and check-in month."""
-    stays = unique_bookings(t.bookings, "hotel_id", "check_in_date", "check_out_date",
+    stays = unique_bookings(t, "hotel_id", "check_in_date", "check_out_date",
                             where=is_active() & (F.col("check_out_date") > F.col("check_in_date")))
     paid = payments_per_booking(t).select("booking_id", "paid_sum")
     monthly = (stays.join(paid, "booking_id", "left")
@@ -83,7 +83,7 @@ FROM m LEFT JOIN r ON r.hotel_id = m.hotel_id
 def hotel_scorecard(t: Tables) -> DataFrame:
     """One row per hotel: bookings, cancellations, paid revenue, reviews,
     rating and stay length side by side."""
-    bk = unique_bookings(t.bookings, "hotel_id", "booking_status", "check_in_date", "check_out_date")
+    bk = unique_bookings(t, "hotel_id", "booking_status", "check_in_date", "check_out_date")
     paid = payments_per_booking(t).select("booking_id", "paid_sum")
     per_booking = bk.join(paid, "booking_id", "left")
     b = per_booking.groupBy("hotel_id").agg(
@@ -134,7 +134,7 @@ def compare_hotels(before: Tables, after: Tables) -> DataFrame:
 # ---------------------------------------------------------------------------
 def daily_occupancy(t: Tables) -> DataFrame:
     """Rooms occupied per hotel and night, each room once per night."""
-    stays = unique_bookings(t.bookings, "hotel_id", "room_id", "check_in_date", "check_out_date",
+    stays = unique_bookings(t, "hotel_id", "room_id", "check_in_date", "check_out_date",
                             where=is_active() & (F.col("check_out_date") > F.col("check_in_date")))
     nights_rows = (expand_children(stays, nights(), "_k")
                    .select("hotel_id", "room_id", F.date_add("check_in_date", F.col("_k") - 1).alias("night")))
@@ -164,7 +164,7 @@ FROM a LEFT JOIN r ON r.hotel_id = a.hotel_id
 def guest_lifetime_value(t: Tables) -> DataFrame:
     """Per guest with bookings: stays, nights, paid and refunded totals,
     first and last check-in, and reviews written."""
-    bk = unique_bookings(t.bookings, "guest_id", "booking_status", "check_in_date", "check_out_date")
+    bk = unique_bookings(t, "guest_id", "booking_status", "check_in_date", "check_out_date")
     pb = payments_per_booking(t).select("booking_id", "paid_sum", "refunded_sum")
     completed = F.col("booking_status") == "completed"
     per_guest = (bk.join(pb, "booking_id", "left").groupBy("guest_id").agg(
@@ -202,7 +202,7 @@ FROM g JOIN guests x ON x.guest_id = g.guest_id
 def payment_reconciliation(t: Tables) -> DataFrame:
     """Bookings whose payments disagree with their status: completed without
     a paid payment, or cancelled and still paid."""
-    bk = unique_bookings(t.bookings, "hotel_id", "booking_status",
+    bk = unique_bookings(t, "hotel_id", "booking_status",
                          where=F.col("booking_status").isin("completed", "cancelled"))
     pb = payments_per_booking(t).select("booking_id", "paid_sum", "paid_count")
     joined = bk.join(pb, "booking_id", "left")
@@ -228,7 +228,7 @@ WHERE (b.booking_status = 'completed' AND coalesce(pb.n, 0) = 0) OR (b.booking_s
 # ---------------------------------------------------------------------------
 def double_booking_audit(t: Tables) -> DataFrame:
     """Pairs of active stays in the same room that share a night."""
-    stays = unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date",
+    stays = unique_bookings(t, "room_id", "check_in_date", "check_out_date",
                             where=is_active() & (F.col("check_out_date") > F.col("check_in_date")))
     a = stays.select("room_id", F.col("booking_id").alias("booking_id_a"),
                      F.col("check_in_date").alias("a_in"), F.col("check_out_date").alias("a_out"))
@@ -252,7 +252,7 @@ FROM s a JOIN s b ON a.room_id = b.room_id AND a.booking_id < b.booking_id
 # ---------------------------------------------------------------------------
 def rating_distribution(t: Tables) -> DataFrame:
     """Reviews per rating value for each hotel, with the exact mean."""
-    bk = unique_bookings(t.bookings, "hotel_id")
+    bk = unique_bookings(t, "hotel_id")
     j = t.reviews.select("booking_id", "rating").join(bk, "booking_id")
     counts = [F.count_if(F.col("rating") == k).alias(f"rating_{k}") for k in range(1, 6)]
     agg = j.groupBy("hotel_id").agg(
@@ -280,7 +280,7 @@ def _lead_bucket(days: Column) -> Column:
 
 def cancellation_by_lead_time(t: Tables) -> DataFrame:
     """Cancellation rate by days between booking and check-in."""
-    bk = unique_bookings(t.bookings, "booking_date", "check_in_date", "booking_status")
+    bk = unique_bookings(t, "booking_date", "check_in_date", "booking_status")
     agg = (bk.groupBy(_lead_bucket(F.datediff("check_in_date", "booking_date")).alias("lead_bucket"))
            .agg(F.count(F.lit(1)).alias("bookings"),
                 F.count_if(F.col("booking_status") == "cancelled").alias("cancelled")))
@@ -301,7 +301,7 @@ FROM b GROUP BY 1
 def signup_cohort_retention(t: Tables) -> DataFrame:
     """Per sign-up month cohort, distinct guests staying in each later month."""
     guests = t.guests.select("guest_id", month_start("signup_date").alias("cohort_month"))
-    stays = unique_bookings(t.bookings, "guest_id", "check_in_date", where=is_active())
+    stays = unique_bookings(t, "guest_id", "check_in_date", where=is_active())
     months = ((F.year("check_in_date") * 12 + F.month("check_in_date"))
               - (F.year("cohort_month") * 12 + F.month("cohort_month"))).cast("int")
     active = (stays.join(guests, "guest_id")
@@ -325,7 +325,7 @@ FROM s GROUP BY 1, 2
 # ---------------------------------------------------------------------------
 def guest_return_gaps(t: Tables) -> DataFrame:
     """Days between each guest's consecutive active stays."""
-    stays = unique_bookings(t.bookings, "guest_id", "check_in_date", "check_out_date", where=is_active())
+    stays = unique_bookings(t, "guest_id", "check_in_date", "check_out_date", where=is_active())
     nxt = next_in_group(stays, by=["guest_id"], order=["check_in_date", "booking_id"],
                         carry=["booking_id", "check_in_date"])
     return (nxt.where(F.col("next_booking_id").isNotNull())
@@ -345,7 +345,7 @@ FROM s WHERE next_booking_id IS NOT NULL
 # ---------------------------------------------------------------------------
 def seasonal_revenue(t: Tables) -> DataFrame:
     """Stays and paid revenue per room type name and the season of check-in."""
-    stays = unique_bookings(t.bookings, "room_id", "check_in_date").join(typed_rooms(t), "room_id")
+    stays = unique_bookings(t, "room_id", "check_in_date").join(typed_rooms(t), "room_id")
     segs = season_segments(t.seasonal_pricing).join(t.rooms.select("room_id", "room_type_id"), "room_type_id").select(
         F.col("room_id").alias("_seg_room"), "seg_start", "seg_end", "season_name")
     # Season segments of a type are disjoint, so a stay matches at most one;
@@ -381,8 +381,8 @@ def _age_bucket(days: Column) -> Column:
 
 def pending_payment_aging(t: Tables, as_of: str = "2026-03-31") -> DataFrame:
     """Pending payments per hotel by days outstanding at ``as_of``."""
-    pay = unique_payments(t.payments, "payment_date", "amount", where=F.col("payment_status") == "pending")
-    j = pay.join(unique_bookings(t.bookings, "hotel_id"), "booking_id")
+    pay = unique_payments(t, "payment_date", "amount", where=F.col("payment_status") == "pending")
+    j = pay.join(unique_bookings(t, "hotel_id"), "booking_id")
     age = F.datediff(F.lit(dt.date.fromisoformat(as_of)), F.col("payment_date"))
     return (j.groupBy("hotel_id", _age_bucket(age).alias("age_bucket"))
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL).alias("amount")))
@@ -402,8 +402,8 @@ FROM j GROUP BY 1, 2
 def revenue_rollup(t: Tables) -> DataFrame:
     """Paid revenue by state, star rating and payment year, with subtotals
     (level 1: state and rating, level 2: state) and a grand total (level 3)."""
-    pay = unique_payments(t.payments, "payment_date", "amount", where=F.col("payment_status") == "paid")
-    per_hotel_year = (pay.join(unique_bookings(t.bookings, "hotel_id"), "booking_id")
+    pay = unique_payments(t, "payment_date", "amount", where=F.col("payment_status") == "paid")
+    per_hotel_year = (pay.join(unique_bookings(t, "hotel_id"), "booking_id")
                       .groupBy("hotel_id", F.year("payment_date").alias("pay_year"))
                       .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")))
     j = per_hotel_year.join(t.hotels.select("hotel_id", "state", "star_rating"), "hotel_id")
@@ -429,7 +429,7 @@ UNION ALL SELECT 3, NULL, NULL, NULL, COUNT(*)::BIGINT, CAST(SUM(amount) AS DECI
 # ---------------------------------------------------------------------------
 def rating_trend(t: Tables) -> DataFrame:
     """Monthly reviews and ratings per hotel with a three-month moving mean."""
-    bk = unique_bookings(t.bookings, "hotel_id")
+    bk = unique_bookings(t, "hotel_id")
     monthly = (t.reviews.select("booking_id", "rating", "review_date").join(bk, "booking_id")
                .groupBy("hotel_id", month_start("review_date").alias("review_month"))
                .agg(F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("_s")))
@@ -456,7 +456,7 @@ GROUP BY a.hotel_id, a.review_month, a.reviews, a.s
 def payment_method_mix(t: Tables) -> DataFrame:
     """Payments and paid amounts per month and method, with each method's
     share of the month's payments."""
-    pay = unique_payments(t.payments, "payment_date", "payment_method", "payment_status", "amount")
+    pay = unique_payments(t, "payment_date", "payment_method", "payment_status", "amount")
     paid = F.col("payment_status") == "paid"
     agg = (pay.groupBy(month_start("payment_date").alias("pay_month"), "payment_method")
            .agg(F.count(F.lit(1)).alias("payments"), F.count_if(paid).alias("paid_payments"),
@@ -484,7 +484,7 @@ def approx_distinct_guests(t: Tables, rsd: float = 0.01) -> DataFrame:
 
 def approx_stay_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of active stay nights per hotel."""
-    stays = unique_bookings(t.bookings, "hotel_id", "check_in_date", "check_out_date", where=is_active())
+    stays = unique_bookings(t, "hotel_id", "check_in_date", "check_out_date", where=is_active())
     q = F.percentile_approx(nights(), [0.5, 0.9], accuracy)
     return (stays.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("stays"), q.alias("_q"))
             .select("hotel_id", "stays", F.col("_q")[0].cast("int").alias("median_nights"),
@@ -493,8 +493,8 @@ def approx_stay_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
 
 def approx_spend_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate quartile boundaries of guests' total paid spend."""
-    pay = unique_payments(t.payments, "amount", where=(F.col("payment_status") == "paid") & F.col("amount").isNotNull())
-    spend = (pay.join(unique_bookings(t.bookings, "guest_id"), "booking_id")
+    pay = unique_payments(t, "amount", where=(F.col("payment_status") == "paid") & F.col("amount").isNotNull())
+    spend = (pay.join(unique_bookings(t, "guest_id"), "booking_id")
              .groupBy("guest_id").agg(F.sum("amount").cast(TOTAL).alias("spend")))
     q = F.percentile_approx("spend", [0.25, 0.5, 0.75], accuracy)
     return (spend.agg(F.count(F.lit(1)).alias("guests"), q.alias("_q"))

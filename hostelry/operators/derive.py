@@ -89,7 +89,7 @@ def typed_rooms(t: Tables) -> DataFrame:
 
 
 def _stays_with_type(t: Tables, where: Column | None = None) -> DataFrame:
-    return (unique_bookings(t.bookings, "room_id", "check_in_date", "check_out_date", where=where)
+    return (unique_bookings(t, "room_id", "check_in_date", "check_out_date", where=where)
             .join(typed_rooms(t), "room_id"))
 
 
@@ -190,7 +190,7 @@ def sample_exact(df: DataFrame, key: str, fraction: float | str | Decimal, seed:
 
 def sample_completed_stays(t: Tables, fraction: float | str = "0.45", seed: int = 42) -> DataFrame:
     """Exactly ``floor(fraction x n)`` of the n completed stays."""
-    done = unique_bookings(t.bookings, where=F.col("booking_status") == "completed")
+    done = unique_bookings(t, where=F.col("booking_status") == "completed")
     return sample_exact(done, "booking_id", fraction, seed).select("booking_id")
 
 
@@ -229,7 +229,7 @@ def assign_weighted(df: DataFrame, key: str, by: str, weights: dict[str, dict[st
 
 def assign_payment_status(t: Tables, seed: int = 42) -> DataFrame:
     """A payment status per booking drawn from weights by booking status."""
-    bk = unique_bookings(t.bookings, "booking_status")
+    bk = unique_bookings(t, "booking_status")
     return (assign_weighted(bk, "booking_id", "booking_status", PAYMENT_STATUS_WEIGHTS, seed, "payment_status")
             .select("booking_id", "booking_status", "payment_status"))
 
@@ -256,7 +256,7 @@ def assign_within_group(df: DataFrame, key: str, by: str, candidates: DataFrame,
 
 def assign_rooms(t: Tables, seed: int = 42) -> DataFrame:
     """A room per booking drawn uniformly from the rooms of its hotel."""
-    bk = unique_bookings(t.bookings, "hotel_id")
+    bk = unique_bookings(t, "hotel_id")
     rooms = t.rooms.select("hotel_id", "room_id")
     return (assign_within_group(bk, "booking_id", "hotel_id", rooms, "room_id", seed, "assigned_room_id")
             .select("booking_id", "hotel_id", "assigned_room_id"))
@@ -273,7 +273,7 @@ def expand_children(parents: DataFrame, count: Column | str, position: str = "po
 
 def expand_stay_nights(t: Tables) -> DataFrame:
     """One row per night of each stay with check-out after check-in."""
-    stays = unique_bookings(t.bookings, "hotel_id", "room_id", "check_in_date", "check_out_date",
+    stays = unique_bookings(t, "hotel_id", "room_id", "check_in_date", "check_out_date",
                             where=F.col("check_out_date") > F.col("check_in_date"))
     rows = expand_children(stays, nights(), "night_number")
     return rows.select("booking_id", "hotel_id", "room_id",

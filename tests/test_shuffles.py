@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from hostelry.operators.analytics import compare_hotels
 from hostelry.operators.differences import changed_rows
 from hostelry.plans.loading import clean_and_publish, csv_round_trip
 from hostelry.schemas import TABLES
 from hostelry.tables import unique_bookings, without_repeats
-from builders import booking, tables
+from builders import booking, hotel, payment, tables
 
 
 def _plan(df) -> str:
@@ -53,3 +54,12 @@ def test_only_copies_count_as_repeats(spark):
     differing = tables(spark, bookings=[booking(1), booking(1, party=2), booking(1, party=3)])
     t = without_repeats(differing, "bookings")
     assert not t.once and t.bookings.count() == 3 and unique_bookings(t, "room_id").count() == 1
+
+
+def test_hotels_are_compared_without_another_search_for_repeats(spark):
+    t = tables(spark, hotels=[hotel(1)], bookings=[booking(1), booking(1)], payments=[payment(1, 1, "5.00"), payment(1, 1, "5.00")])
+    t = without_repeats(t, "bookings", "payments")
+    compared = compare_hotels(t, t)
+    assert "first(" not in _plan(compared)
+    row = compared.first()
+    assert (row.bookings_before, row.bookings_after, str(row.paid_revenue_after)) == (1, 1, "5.00")
