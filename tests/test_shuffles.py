@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from hostelry.operators import reports
 from hostelry.operators.analytics import compare_hotels
 from hostelry.operators.differences import changed_rows
-from hostelry.plans.loading import clean_and_publish, csv_round_trip
+from hostelry.plans.loading import clean_and_publish, csv_round_trip, export_reports
 from hostelry.schemas import TABLES
 from hostelry.tables import unique_bookings, without_repeats
 from builders import booking, hotel, payment, tables
@@ -63,3 +64,17 @@ def test_hotels_are_compared_without_another_search_for_repeats(spark):
     assert "first(" not in _plan(compared)
     row = compared.first()
     assert (row.bookings_before, row.bookings_after, str(row.paid_revenue_after)) == (1, 1, "5.00")
+
+
+def test_exported_reports_share_one_search_for_repeats(spark, monkeypatch):
+    made = []
+
+    def by_month(t):
+        made.append(reports.bookings_by_month(t))
+        return made[0]
+
+    monkeypatch.setattr(reports, "REPORTS", {"bookings_by_month": by_month})
+    t = tables(spark, bookings=[booking(1), booking(1), booking(2, cin="2025-03-01", cout="2025-03-02")])
+    out = export_reports(spark, t, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert out.first().rows_written == 2 and [r.total_bookings for r in made[0].collect()] == [1, 1]
+    assert "hashpartitioning(booking_id" not in _plan(made[0])
