@@ -10,7 +10,7 @@ import pytest
 
 from hostelry.llm.chat_format import format_conversations, read_turns
 from hostelry.llm.decontamination import contamination
-from hostelry.llm import jaccard_join
+from hostelry.llm import jaccard_join, line_dedup
 from hostelry.llm.jaccard_join import jaccard_components
 from hostelry.llm.labelled import labelled_sample
 from hostelry.llm.license_scan import NOTICES, scan_licenses
@@ -147,6 +147,18 @@ def test_repeated_strings_are_cut_everywhere(spark):
         assert row.n_spans == sum(p - 1 not in gone for p in gone)
 
 
+def _first_lines(lines):
+    """Each line's text, or none if an earlier line is equal or one word apart."""
+    def near(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        short, long = sorted((a, b), key=len)
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    words = [line.split() for line in lines]
+    return {i: "" if any(near(words[i], w) for w in words[:i]) else line for i, line in enumerate(lines)}
+
+
 def test_lines_one_word_apart_go_but_the_earliest(spark):
     one, two = "a line of seven words stands here", "another line that nothing else is like"
     texts = [one, f"short line\n{one}\n{two}", one.replace("seven", "eight"), one + " too", one.replace(" of", ""),
@@ -160,16 +172,27 @@ def test_lines_of_few_different_words_match_all_pairs(spark):
     rng = random.Random(7)
     lines = ["| 1 | 1 | 7 |", "| 0 | 0 | 6 |", "| 0 | 0 | 7 |"]
     lines += [" ".join(rng.choices("|01", k=rng.randint(5, 12))) for _ in range(400)]
+    assert dict(drop_repeated_lines(_docs(spark, lines)).select("doc_id", "text").collect()) == _first_lines(lines)
 
-    def near(a, b):
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b)) <= 1
-        short, long = sorted((a, b), key=len)
-        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))
 
-    words = [line.split() for line in lines]
-    want = {i: "" if any(near(words[i], w) for w in words[:i]) else line for i, line in enumerate(lines)}
-    assert dict(drop_repeated_lines(_docs(spark, lines)).select("doc_id", "text").collect()) == want
+def test_long_lines_vary_only_where_they_may_differ(spark, monkeypatch):
+    """One changed word leaves half a line as it is: only words of the other half are left out in turn."""
+    counts, save = {}, line_dedup.saved
+
+    def counted(rows, purpose):
+        out = save(rows, purpose)
+        counts[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    rng = random.Random(9)
+    lines = []
+    for n in range(13, 90):
+        words = _prose(rng, n).split()
+        at = rng.randrange(n // 4) + (n - n // 4) * (n % 2)
+        lines += [" ".join(words)] + [" ".join(words[:at] + new + words[at + 1:]) for new in (["x"], [], ["x", "y"], ["x", words[at]])]
+    assert dict(drop_repeated_lines(_docs(spark, lines)).select("doc_id", "text").collect()) == _first_lines(lines)
+    assert counts["variants"] < 1.5 * sum(len(line.split()) for line in lines)
 
 
 def test_benchmark_windows(spark):
